@@ -1,0 +1,15 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, functions as F
+
+LOOKUP_MAX_ROWS = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
+    """Broadcast-hint a lookup table only after checking that it has at most
+    ``max_rows`` rows; otherwise return it unhinted so the planner (and adaptive
+    execution, from runtime sizes) picks the join strategy."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
