@@ -1,6 +1,6 @@
 , rv AS (
   SELECT review_id, order_id, CASE WHEN score BETWEEN 1 AND 5 THEN score END AS score, created_ts, answered_ts,
-         coalesce(length(nullif(regexp_replace(regexp_replace(message, '\r\n?', '\n', 'g'), '^\s+|\s+$', '', 'g'), '')), 0) AS n_chars
+         coalesce(length(nullif(regexp_replace(regexp_replace(message, '\r\n?', chr(10), 'g'), '^\s+|\s+$', '', 'g'), '')), 0) AS n_chars
   FROM reviews),
 one AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY review_id, order_id

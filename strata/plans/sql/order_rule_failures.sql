@@ -9,6 +9,6 @@
 SELECT order_id, status,
   list_filter([CASE WHEN f1 THEN 'status_valid' END, CASE WHEN f2 THEN 'approved_after_purchase' END,
                CASE WHEN f3 THEN 'delivered_after_carrier' END, CASE WHEN f4 THEN 'delivered_has_time' END,
-               CASE WHEN f5 THEN 'known_shopper' END], x -> x IS NOT NULL) AS failed_rules,
+               CASE WHEN f5 THEN 'known_shopper' END], lambda x: x IS NOT NULL) AS failed_rules,
   NOT (f1 OR f2 OR f3 OR f4 OR f5) AS valid
 FROM flags
