@@ -99,3 +99,16 @@ def with_known_shopper(orders: DataFrame, shoppers: DataFrame, flag: str = "_kno
 def active_orders(latest: DataFrame) -> DataFrame:
     """Latest orders that were not canceled or made unavailable."""
     return latest.filter(~F.coalesce(F.col("status").isin(INACTIVE_STATUSES), F.lit(False)))
+
+
+def merge_latest(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
+    """Merge raw order exports into a table of latest versions (one row per order,
+    ``ORDER_COLUMNS`` with cleaned status). An incoming version replaces the stored
+    one only when it is later under the version rule; an equal or earlier one
+    changes nothing, so merging the same batch twice is harmless. Both sides are
+    partitioned by ``order_id`` for the one window that decides."""
+    fresh = clean_orders(incoming).drop("status_valid")
+    rows = fresh if current is None else current.select(*ORDER_COLUMNS).unionByName(fresh)
+    rows = rows.repartition("order_id").dropDuplicates()
+    w = Window.partitionBy("order_id").orderBy(*version_order())
+    return rows.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
