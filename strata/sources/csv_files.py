@@ -31,4 +31,8 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | st
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .csv(path))
     typed = [F.when(F.col("corrupt").isNull(), F.col(f.name)).alias(f.name) for f in schema.fields]
-    return raw.select(*typed, "corrupt", F.col("_metadata.file_path").alias("source_file"))
+    # Spark will not scan CSV for the corrupt column alone (as a count or a filter
+    # on it would); tying it to the parsed fields keeps them in every plan.
+    parsed = F.to_json(F.struct(*[F.col(f.name) for f in schema.fields]))
+    corrupt = F.when(F.col("corrupt").isNotNull() & (F.length(parsed) > 0), F.col("corrupt"))
+    return raw.select(*typed, corrupt.alias("corrupt"), F.col("_metadata.file_path").alias("source_file"))
