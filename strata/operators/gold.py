@@ -98,3 +98,14 @@ def sales_summary(lines: DataFrame, latest: DataFrame, products: DataFrame) -> D
                  F.count(F.lit(1)).alias("n_items"),
                  F.sum("price").cast(TOTAL).alias("revenue"),
                  F.sum("freight").cast(TOTAL).alias("freight")))
+
+
+def daily_tiles(line_fact: DataFrame) -> DataFrame:
+    """Dashboard tiles per purchase day from the line fact: orders, items, revenue,
+    freight and average order value."""
+    return (line_fact.groupBy(F.to_date("purchase_ts").alias("day"))
+            .agg(F.count_distinct("order_id").alias("n_orders"),
+                 F.count(F.lit(1)).alias("n_items"),
+                 F.sum("revenue").cast(TOTAL).alias("revenue"),
+                 F.sum("freight").cast(TOTAL).alias("freight"))
+            .withColumn("avg_order_value", (F.col("revenue") / F.col("n_orders")).cast("decimal(18,2)")))
