@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from strata.operators.joins import bounded_broadcast
+from strata.session import checkpoint_root
 
 
 def _n_ranges(df: DataFrame, n_ranges: int | None) -> int:
@@ -49,7 +50,10 @@ def running_sums(df: DataFrame, order: Sequence[Column], key: Column, sums: dict
     else only the rows before it. ``order`` must be a total order without ties;
     ``key`` a numeric column, non-decreasing along ``order``, used to cut ranges."""
     parts = list(partition_by)
-    ranged = with_range(df, key, n_ranges).persist()
+    # Read twice (range totals and the windowed pass): a reliable checkpoint
+    # computes it once and leaves nothing cached behind.
+    checkpoint_root(df.sparkSession)
+    ranged = with_range(df, key, n_ranges).checkpoint(eager=True)
     totals = ranged.groupBy(*parts, "_range").agg(*[F.sum(c).alias(n) for n, c in sums.items()])
     before = Window.partitionBy(*parts).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*parts, "_range",
@@ -75,15 +79,22 @@ def value_ranks(df: DataFrame, col: str, ascending: bool = True, partition_by: S
     return ranked.withColumn("below", F.col("at_or_below") - F.col("n"))
 
 
-def rank_quantile(df: DataFrame, col: str, n_groups: int, out: str, ascending: bool = True) -> DataFrame:
-    """Add ``out`` = 1 + floor(n_groups * (rank - 1) / n): the group (1..n_groups)
-    of each row's value by rank, ties sharing the lower group. ``col`` must be
-    non-null. The histogram joins back on the value; it is broadcast only when
-    its row count is checked small, else adaptive execution splits a hot value."""
-    n = df.count()
-    ranks = value_ranks(df, col, ascending).select(
+def value_quantiles(df: DataFrame, col: str, n_groups: int, out: str, ascending: bool = True,
+                    n: int | None = None) -> DataFrame:
+    """One row per distinct value of ``col`` (non-null) with ``out`` = 1 +
+    floor(n_groups * (rank - 1) / n), its group (1..n_groups) by rank, ties sharing
+    the lower group; ``n`` is the row count when the caller knows it."""
+    n = df.count() if n is None else n
+    return value_ranks(df, col, ascending).select(
         col, (F.floor(F.lit(n_groups) * F.col("below") / F.lit(max(n, 1))) + 1).cast("int").alias(out))
-    return df.join(bounded_broadcast(ranks), col, "left")
+
+
+def rank_quantile(df: DataFrame, col: str, n_groups: int, out: str, ascending: bool = True,
+                  n: int | None = None) -> DataFrame:
+    """Add ``out``, the rank group of each row's value (``value_quantiles``). The
+    histogram joins back on the value; it is broadcast only when its row count is
+    checked small, else adaptive execution splits a hot value."""
+    return df.join(bounded_broadcast(value_quantiles(df, col, n_groups, out, ascending, n)), col, "left")
 
 
 def nearest_rank_percentiles(df: DataFrame, col: str, group_by: Sequence[str],

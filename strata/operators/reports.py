@@ -18,7 +18,8 @@ from strata.operators import entities as E
 from strata.operators import orders as O
 from strata.operators.gold import order_lines
 from strata.operators.joins import bounded_broadcast
-from strata.operators.ranking import nearest_rank_percentiles, rank_quantile, running_sums
+from strata.operators.ranking import nearest_rank_percentiles, rank_quantile, running_sums, value_quantiles
+from strata.session import checkpoint_root
 
 
 def _ratio(num, den) -> F.Column:
@@ -70,9 +71,16 @@ def rfm(latest: DataFrame, lines: DataFrame, shoppers: DataFrame) -> DataFrame:
         whole_days_between(F.col("last_order"), F.lit(as_of).cast("timestamp_ntz")).alias("recency_days"),
         F.col("n_orders").alias("frequency"),
         F.col("revenue").alias("monetary"))
-    scored = rank_quantile(base, "recency_days", 5, "r", ascending=False)
-    scored = rank_quantile(scored, "frequency", 5, "f")
-    scored = rank_quantile(scored, "monetary", 5, "m")
+    # One row per person, read by three rankings: checkpointed once so each
+    # ranking starts from stored rows instead of recomputing the lifetime values.
+    checkpoint_root(base.sparkSession)
+    base = base.checkpoint(eager=True)
+    n = base.count()
+    scores = [("recency_days", "r", False), ("frequency", "f", True), ("monetary", "m", True)]
+    scored = base
+    for col, out, asc in scores:
+        ranks = value_quantiles(base, col, 5, out, ascending=asc, n=n)
+        scored = scored.join(bounded_broadcast(ranks), col, "left")
     return scored.select("person_id", "recency_days", "frequency", "monetary", "r", "f", "m")
 
 
