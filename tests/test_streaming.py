@@ -108,11 +108,11 @@ def test_incremental_snapshots_once_each(spark):
     out, ckpt = os.path.join(lake, "out"), os.path.join(lake, "ckpt")
     files = spark.createDataFrame([("a.csv", b"1"), ("b.csv", b"22")], "name STRING, content BINARY")
     R.land(files, lake, "src", "20240101_180000", "text/csv")
-    N.process_new_snapshots(spark, lake, ckpt, N.store_per_snapshot(out, 1))
+    N.process_new_snapshots(spark, lake, ckpt, N.store_per_batch(out, 1))
     R.land(files, lake, "src", "20240102_180000", "text/csv")
     os.makedirs(os.path.join(lake, "raw", "src", "20240103_180000"))   # crashed: no manifest
-    N.process_new_snapshots(spark, lake, ckpt, N.store_per_snapshot(out, 2))
-    N.process_new_snapshots(spark, lake, ckpt, N.store_per_snapshot(out, 3))
+    N.process_new_snapshots(spark, lake, ckpt, N.store_per_batch(out, 2))
+    N.process_new_snapshots(spark, lake, ckpt, N.store_per_batch(out, 3))
     got = sorted((r.object_key, r.call_no) for r in N.processed(spark, out).collect())
     assert got == [("src/20240101_180000/a.csv", 1), ("src/20240101_180000/b.csv", 1),
                    ("src/20240102_180000/a.csv", 2), ("src/20240102_180000/b.csv", 2)]
