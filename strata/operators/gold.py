@@ -18,8 +18,10 @@ from strata.operators import orders as O
 
 
 def order_lines(lines: DataFrame, latest: DataFrame) -> DataFrame:
-    """Clean lines with their order's shopper, purchase time and status."""
-    return O.clean_lines(lines, latest).join(
+    """Clean lines with their order's shopper, purchase time and status. ``latest``
+    has one row per order, so the inner join both drops lines of unknown orders
+    and adds the order's columns; both sides are partitioned by order_id."""
+    return O.priced_lines(lines).join(
         latest.select("order_id", "shopper_id", "purchase_ts", "status"), "order_id")
 
 

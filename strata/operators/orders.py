@@ -65,19 +65,21 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.select(*LINE_COLUMNS).repartition("order_id").dropDuplicates()
 
 
-def clean_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Clean order lines: distinct rows with price > 0, freight null or >= 0 and an
-    order_id present in ``orders``. Price and freight as cents-exact decimals,
-    null freight as 0."""
-    known = orders.select("order_id")
+def priced_lines(lines: DataFrame) -> DataFrame:
+    """Distinct order lines with price > 0 and freight null or >= 0; price and
+    freight as cents-exact decimals, null freight as 0. Orders are not checked."""
     return (distinct_lines(lines)
             .filter((F.col("price") > 0) & (F.col("freight").isNull() | (F.col("freight") >= 0)))
-            .join(known, "order_id", "left_semi")
             .select("order_id", "line_no", "product_id", "merchant_id", "ship_limit_ts",
                     cents("price").alias("price"),
                     F.coalesce(cents("freight"), F.lit(0).cast("decimal(12,2)")).alias("freight")))
 
 
+def clean_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Clean order lines (``priced_lines``) whose order_id is present in ``orders``."""
+    return priced_lines(lines).join(orders.select("order_id"), "order_id", "left_semi")
+
+
 def order_rules(known_shopper: str = "_known_shopper") -> list[Rule]:
     """Rules for latest orders, in report order."""
     return [
