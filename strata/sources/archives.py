@@ -62,6 +62,21 @@ def extract_members(archives: DataFrame, keep: Callable[[str], bool] | None = No
     return archives.mapInPandas(unpack, CONTENT_SCHEMA)
 
 
+def member_names(archives: DataFrame, keep: Callable[[str], bool] | None = None) -> DataFrame:
+    """(archive, name) of every file member, read from each archive's central
+    directory only: nothing is decompressed."""
+    def names(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            rows = []
+            for uri in pdf["archive"]:
+                with _open(uri) as raw, zipfile.ZipFile(raw) as zf:
+                    rows += [(uri, i.filename) for i in zf.infolist()
+                             if not i.is_dir() and (keep is None or keep(i.filename))]
+            if rows:
+                yield pd.DataFrame(rows, columns=["archive", "name"])
+    return archives.mapInPandas(names, "archive STRING, name STRING")
+
+
 def member_digests(archives: DataFrame) -> DataFrame:
     """One row per member with its size and lower-case hex sha256; the bytes are
     hashed inside the task and never leave it."""
@@ -69,5 +84,6 @@ def member_digests(archives: DataFrame) -> DataFrame:
         for pdf in batches:
             rows = [(uri, name, len(data), hashlib.sha256(data).hexdigest())
                     for uri in pdf["archive"] for name, data in _members(uri, None)]
-            yield pd.DataFrame(rows, columns=["archive", "name", "size_bytes", "sha256"])
+            if rows:
+                yield pd.DataFrame(rows, columns=["archive", "name", "size_bytes", "sha256"])
     return archives.mapInPandas(digest, MEMBER_SCHEMA)
