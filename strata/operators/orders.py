@@ -4,15 +4,18 @@ An order is exported many times as it moves through its steps. Its state is the
 row with the greatest ``extracted_ts``; ties go to the row with a delivery time,
 then with a carrier time, then the smallest cleaned status. Exact copies count once.
 
-Scale notes: the exports are hash-partitioned once by ``order_id``; the
-deduplication, the version window and later joins on ``order_id`` reuse that
-partitioning, so each input is shuffled once. ``order_id`` is not skewed (an order
-has a handful of versions).
+Scale notes: no step gathers one order's rows in one task. Exact copies are
+dropped by a distinct that combines map-side and shuffles on all columns, so a
+hot order (or a hot group of copies) spreads over many tasks. The latest version
+is then the least value of a sort-key struct per order, a partial aggregation:
+each task sends at most one row per order to the shuffle, however many versions
+it holds. Later joins on ``order_id`` are left to adaptive execution, which
+splits a skewed partition.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from strata.functions.money import cents
 from strata.functions.text import clean_lower
@@ -36,33 +39,43 @@ def clean_orders(purchases: DataFrame) -> DataFrame:
         F.coalesce(status.isin(ORDER_STATUSES), F.lit(False)).alias("status_valid"))
 
 
-def version_order() -> list:
-    """Sort order that puts an order's latest version first."""
-    return [F.col("extracted_ts").desc_nulls_last(),
-            F.col("delivered_ts").isNull().asc(),
-            F.col("carrier_ts").isNull().asc(),
-            F.col("status").asc_nulls_last(),
-            # a total order over the remaining columns keeps the choice deterministic
-            F.col("purchase_ts").asc_nulls_last(), F.col("approved_ts").asc_nulls_last(),
-            F.col("carrier_ts").asc_nulls_last(), F.col("delivered_ts").asc_nulls_last(),
-            F.col("estimated_ts").asc_nulls_last(), F.col("shopper_id").asc_nulls_last()]
+def latest_key() -> Column:
+    """A struct whose least value among an order's distinct rows is its latest
+    version (the rule above, then the remaining columns in ascending order as a
+    deterministic tie-break), with the row's columns as the payload. Each
+    sort field is a null flag followed by the value, so nulls sort last; the
+    extraction time is negated (in exact microseconds) to sort descending."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+    def asc(c: str) -> list[Column]:
+        return [F.col(c).isNull(), F.col(c)]
+    keys = [F.col("extracted_ts").isNull(),
+            -F.timestamp_diff("MICROSECOND", epoch, F.col("extracted_ts").cast("timestamp_ntz")),
+            F.col("delivered_ts").isNull(), F.col("carrier_ts").isNull(), *asc("status"),
+            *asc("purchase_ts"), *asc("approved_ts"), *asc("carrier_ts"), *asc("delivered_ts"),
+            *asc("estimated_ts"), *asc("shopper_id")]
+    payload = [F.col(c).alias(c) for c in ORDER_COLUMNS if c != "order_id"]
+    return F.struct(*[k.alias(f"_k{i}") for i, k in enumerate(keys)], *payload)
+
+
+def _unpack_latest(picked: DataFrame, *extra: str) -> DataFrame:
+    return picked.select("order_id", *[F.col(f"_v.{c}").alias(c) for c in ORDER_COLUMNS if c != "order_id"],
+                         *extra)
 
 
 def latest_orders(purchases: DataFrame) -> DataFrame:
     """One row per order_id: its latest exported version, status cleaned, and
     ``n_versions``, the number of distinct (cleaned) rows of the order."""
-    rows = (clean_orders(purchases).drop("status_valid")
-            .repartition("order_id")
-            .dropDuplicates())
-    w = Window.partitionBy("order_id").orderBy(*version_order())
-    return (rows.withColumn("_rn", F.row_number().over(w))
-                .withColumn("n_versions", F.count(F.lit(1)).over(Window.partitionBy("order_id")).cast("int"))
-                .filter("_rn = 1").drop("_rn"))
+    rows = clean_orders(purchases).drop("status_valid").dropDuplicates()
+    picked = rows.groupBy("order_id").agg(F.min(latest_key()).alias("_v"),
+                                          F.count(F.lit(1)).cast("int").alias("n_versions"))
+    return _unpack_latest(picked, "n_versions")
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Distinct order lines (all columns compared), partitioned by order_id."""
-    return lines.select(*LINE_COLUMNS).repartition("order_id").dropDuplicates()
+    """Distinct order lines (all columns compared). The distinct combines copies
+    map-side and shuffles on all columns, so a hot order is spread out."""
+    return lines.select(*LINE_COLUMNS).dropDuplicates()
 
 
 def priced_lines(lines: DataFrame) -> DataFrame:
@@ -107,10 +120,8 @@ def merge_latest(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
     """Merge raw order exports into a table of latest versions (one row per order,
     ``ORDER_COLUMNS`` with cleaned status). An incoming version replaces the stored
     one only when it is later under the version rule; an equal or earlier one
-    changes nothing, so merging the same batch twice is harmless. Both sides are
-    partitioned by ``order_id`` for the one window that decides."""
+    changes nothing, so merging the same batch twice is harmless. The winner per
+    order is the least ``latest_key``, a partial aggregation over both sides."""
     fresh = clean_orders(incoming).drop("status_valid")
     rows = fresh if current is None else current.select(*ORDER_COLUMNS).unionByName(fresh)
-    rows = rows.repartition("order_id").dropDuplicates()
-    w = Window.partitionBy("order_id").orderBy(*version_order())
-    return rows.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+    return _unpack_latest(rows.groupBy("order_id").agg(F.min(latest_key()).alias("_v")))

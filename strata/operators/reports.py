@@ -120,7 +120,9 @@ def daily_revenue(lines: DataFrame, latest: DataFrame) -> DataFrame:
     """Revenue and orders per purchase day from the first to the last day with a
     clean line (empty days as 0), with the running total of the year and the mean
     of the day and the six days before it. The day series is bounded by the
-    calendar span, not by the data volume, so its windows are small."""
+    calendar span, not by the data volume; the running total is a window per
+    year and the weekly mean a fan-out to the next six days and a group-by, so
+    no step holds the whole series in one task."""
     sold = order_lines(lines, latest).withColumn("day", F.to_date("purchase_ts"))
     per_day = sold.groupBy("day").agg(F.count_distinct("order_id").alias("n_orders"),
                                       F.sum("price").cast(TOTAL).alias("revenue"))
@@ -130,29 +132,48 @@ def daily_revenue(lines: DataFrame, latest: DataFrame) -> DataFrame:
               .select("day", F.coalesce("n_orders", F.lit(0)).cast("bigint").alias("n_orders"),
                       F.coalesce("revenue", F.lit(0).cast(TOTAL)).alias("revenue")))
     ytd = Window.partitionBy(F.year("day")).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    week = Window.orderBy("day").rowsBetween(-6, 0)
-    return filled.select("day", "n_orders", "revenue",
-                         F.sum("revenue").over(ytd).cast(TOTAL).alias("ytd"),
-                         F.avg(F.col("revenue").cast("double")).over(week).alias("avg_7d"))
+    # The 7-day mean without a window over all days: each day's revenue is sent
+    # to itself and the six days after it, and every day averages what it got.
+    # The series has no gaps, so this is the mean of the day and the up to six
+    # series days before it.
+    week = (filled.select(F.explode(F.sequence(F.lit(0), F.lit(6))).alias("_k"), "day", "revenue")
+            .groupBy(F.date_add("day", F.col("_k")).alias("day"))
+            .agg((F.sum("revenue").cast("double") / F.count(F.lit(1))).alias("avg_7d")))
+    return (filled.join(week, "day")
+            .select("day", "n_orders", "revenue",
+                    F.sum("revenue").over(ytd).cast(TOTAL).alias("ytd"), "avg_7d"))
 
 
-def co_purchase_pairs(lines: DataFrame, latest: DataFrame, min_orders: int = 5) -> DataFrame:
+BASKET_SLICE = 2_000
+
+
+def co_purchase_pairs(lines: DataFrame, latest: DataFrame, min_orders: int = 5,
+                      slice_size: int = BASKET_SLICE) -> DataFrame:
     """Pairs of distinct products bought in the same order in at least
     ``min_orders`` orders, with support and lift.
 
     A pair can only reach ``min_orders`` if each of its products does, so order
-    baskets are first cut to such products (an exact pruning, not a sample).
-    Pairs are then formed inside each order by a self-join on order_id; an
-    order's basket is small, and the hot product only adds rows in proportion
-    to the orders holding it."""
+    baskets are first cut to such products, and baskets left with fewer than two
+    products are dropped (both exact prunings, not samples). Pairs are formed
+    inside each order by a self-join on (order_id, slice): a basket of ``k``
+    products is cut into ``ceil(k / slice_size)`` slices by a hash of the first
+    product, and the second side is repeated once per slice of its order. Small
+    baskets have one slice; a huge basket is spread over many join keys, so
+    one hot order does not pin its whole pair enumeration on one task."""
     basket = O.clean_lines(lines, latest).select("order_id", "product_id").distinct()
     n_orders = basket.select("order_id").distinct().count()
     per_product = basket.groupBy("product_id").agg(F.count(F.lit(1)).alias("n_prod"))
     frequent = per_product.filter(F.col("n_prod") >= min_orders)
     kept = basket.join(frequent.select("product_id"), "product_id", "left_semi")
-    a = kept.select("order_id", F.col("product_id").alias("product_a"))
-    b = kept.select("order_id", F.col("product_id").alias("product_b"))
-    pairs = (a.join(b, "order_id").filter(F.col("product_a") < F.col("product_b"))
+    sizes = (kept.groupBy("order_id").agg(F.count(F.lit(1)).alias("_k"))
+             .filter(F.col("_k") >= 2)
+             .select("order_id", F.ceil(F.col("_k") / F.lit(slice_size)).cast("int").alias("_slices")))
+    sliced = kept.join(sizes, "order_id")
+    a = sliced.select("order_id", F.col("product_id").alias("product_a"),
+                      F.pmod(F.xxhash64("product_id"), F.col("_slices")).cast("int").alias("_slice"))
+    b = sliced.select("order_id", F.col("product_id").alias("product_b"),
+                      F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_slice"))
+    pairs = (a.join(b, ["order_id", "_slice"]).filter(F.col("product_a") < F.col("product_b"))
              .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("n_orders"))
              .filter(F.col("n_orders") >= min_orders))
     share_a = frequent.select(F.col("product_id").alias("product_a"), F.col("n_prod").alias("na"))
