@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from strata.llm.columns import one_space, word_count
 from strata.llm.exact_dedup import mark_copies
 from strata.llm.mixing import mix_sources
+from strata.llm.near_dedup import near_duplicates
+from strata.llm.quality import judge
 from strata.llm.sharding import shard_rows
 from strata.session import read_table
 
@@ -33,3 +35,13 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))
     return (mix_sources(docs).withColumn("taken", F.col("copies") * F.col("size"))
             .select("doc_id", "size", "source_size", "target", "taken", "source", "copies"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near duplicates of every document, and the one of each that stays."""
+    return near_duplicates(read_table(spark, folder, "documents"))
+
+
+def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality measures and verdict."""
+    return judge(read_table(spark, folder, "documents").select("doc_id", "text"))
