@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,14 @@ def free_name(df: DataFrame, wanted: str) -> str:
     return wanted
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often the body names it.
+
+    Inside a lambda, Spark would compute it again for every element.
+    """
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def one_space(text: Column) -> Column:
     """The text with each run of blanks replaced by one space; null becomes empty.
 
@@ -56,3 +66,10 @@ def _checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return os.path.join(tempfile.mkdtemp(prefix="strata-"), "checkpoints")
+
+
+def work_folder(spark: SparkSession, name: str) -> str:
+    """A new path below the session's checkpoint folder, for files that tasks share."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(_checkpoint_dir(spark))
+    return f"{spark.sparkContext.getCheckpointDir()}/{name}-{uuid.uuid4().hex}"

@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.columns import one_space, word_count
+from strata.llm import pieces, warc
+from strata.llm.columns import one_space, word_count, work_folder
 from strata.llm.exact_dedup import mark_copies
+from strata.llm.licences import scan_licences
+from strata.llm.line_dedup import drop_repeated_lines
 from strata.llm.mixing import mix_sources
 from strata.llm.near_dedup import near_duplicates
 from strata.llm.quality import judge
 from strata.llm.sharding import shard_rows
+from strata.llm.url_filter import filter_urls
 from strata.session import read_table
 
 
@@ -45,3 +54,61 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality measures and verdict."""
     return judge(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to WARC archives and read back: the digest and kind of each capture."""
+    path = work_folder(spark, "archives")
+    warc.write_archives(read_table(spark, folder, "pages"), path)
+    found = warc.captures(warc.read_records(spark, path).withColumn("payload", F.when(F.col("kind") == "metadata", F.col("payload"))))
+    field = lambda name: F.regexp_extract(F.col("metadata")[0], rf"(?m)^{name}: (-?\d+)\r?$", 1)
+    return found.select(F.nullif(field("page-id"), F.lit("")).cast("long").alias("page_id"), F.col("response.payload_bytes").alias("payload_bytes"),
+                        F.col("response.digest").alias("payload_digest"), F.col("response.kind").alias("record_type"),
+                        F.nullif(field("refers-to-page"), F.lit("")).cast("long").alias("refers_to"), "url")
+
+
+@F.pandas_udf("string")
+def _ids_sha256(ids: pd.Series) -> pd.Series:
+    """SHA-256 of ids as little-endian unsigned 32-bit integers."""
+    return ids.map(lambda x: hashlib.sha256(np.asarray(x, "<u4").tobytes()).hexdigest())
+
+
+def tokenizer_model() -> str:
+    """The SentencePiece model in the folder that the environment names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def encode_documents(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """The length and digest of every document's SentencePiece ids, and the digest of the
+    text that they decode to."""
+    model = model or tokenizer_model()
+    coded = pieces.encode(read_table(spark, folder, "documents").select("doc_id", "text"), model)
+    coded = coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), _ids_sha256("ids").alias("ids_sha256"), "ids")
+    return pieces.decode(coded, model).select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def find_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document mentions or quotes."""
+    return scan_licences(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+#: Which parts of the crawled hosts a corpus takes, decided by hand.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def filter_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """A verdict for every page's url. Pages are named after the document they show: the
+    last number of the path is its id, under which it may have a label. Toxic pages and
+    those of low quality count as bad."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", F.expr("try_cast(regexp_extract(url, '([0-9]+)[^0-9/?#]*/?(?:[?#].*)?$', 1) AS BIGINT)").alias("doc_id"))
+    labels = (read_table(spark, folder, "labels").where("doc_id IS NOT NULL").groupBy("doc_id")
+              .agg(F.max((F.coalesce("toxic", F.lit(0)) == 1) | (F.coalesce("quality", F.lit(1)) == 0)).alias("bad")))
+    return (filter_urls(pages.join(labels, "doc_id", "left"), URL_RULES)
+            .select("page_id", "host", "path", "rule", "verdict", "bad_share", "at_least"))
+
+
+def cut_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages of several lines that an earlier
+    one has: its size in words and its digest."""
+    left = drop_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_removed", word_count(F.col("text")).alias("n_words"), F.sha2("text", 256).alias("text_sha256"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.columns import free_name
+from strata.llm.columns import free_name, saved
 
 #: 2**24 bits make 262,144 rows of two longs at most: a few MB.
 BITS = 2**24
@@ -35,3 +35,12 @@ def with_membership(df: DataFrame, keys: DataFrame, bit: Column, name: str) -> D
     df = df.withColumn(at, bit).withColumn(word, F.floor(F.col(at) / 64).cast("long"))
     held = F.expr(f"shiftright(`{mask}`, cast(`{at}` % 64 AS INT)) & 1") == 1
     return df.join(F.broadcast(keys), word, "left").withColumn(name, F.coalesce(held, F.lit(False))).drop(at, word, mask)
+
+
+def without(docs: DataFrame, gone: DataFrame, id_col: str) -> DataFrame:
+    """``docs`` without the ids in the only column of ``gone``. Rows that cannot be among
+    them stay where they are; null ids always stay."""
+    perhaps = free_name(docs, "perhaps_gone")
+    gone = saved(gone.toDF(id_col).where(F.col(id_col).isNotNull()))
+    docs = with_membership(docs, saved(bitmap(gone.select(bit_of(F.col(id_col)).alias("bit")))), bit_of(F.col(id_col)), perhaps)
+    return docs.where(~F.col(perhaps)).unionByName(docs.where(perhaps).join(gone, id_col, "left_anti")).drop(perhaps)

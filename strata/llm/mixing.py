@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.columns import free_name, saved
+from strata.llm.columns import free_name, saved, word_count
 from strata.llm.numbering import number_rows
 
 #: Relative distance to the target at which a source is balanced, and the most steps taken.
@@ -122,3 +122,18 @@ def mix_sources(docs: DataFrame, size_col: str = "size", source_col: str = "sour
     more = (F.col(f"r.{place}") - F.col("c.start") < F.col("c.extra")).cast("int")
     return (rows.alias("r").join(cells.alias("c"), F.col(f"r.{source}").eqNullSafe(F.col("c.cell_source")) & (F.col(f"r.{size}") == F.col("c.cell_size")))
             .select(*(F.col(f"r.`{c}`") for c in docs.columns), "c.source_size", "c.target", (F.col("c.whole") + more).cast("int").alias("copies")))
+
+
+def take_copies(docs: DataFrame, text_col: str = "text", source_col: str = "source", id_col: str = "doc_id", **mix) -> DataFrame:
+    """``docs`` with every row as often as ``mix_sources`` takes it, measured in words.
+
+    The sources are balanced without the texts, which move once, to their number of copies.
+    Rows that repeat an id, source and size are taken equally often.
+    """
+    size, copies = free_name(docs, "mix_size"), free_name(docs, "mix_copies")
+    docs = docs.withColumn(size, word_count(F.col(text_col)))
+    key = [id_col, source_col, size]
+    taken = mix_sources(docs.select(*key), size, source_col, id_col, **mix).groupBy(*key).agg(F.max("copies").alias(copies))
+    same = [F.col(f"d.`{c}`").eqNullSafe(F.col(f"t.`{c}`")) for c in key]
+    rows = docs.alias("d").join(taken.where(F.col(copies) > 0).alias("t"), same).select("d.*", copies)
+    return rows.withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies)))).drop(copies, size)

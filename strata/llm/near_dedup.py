@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.columns import free_name, saved
 from strata.llm.components import components
-from strata.llm.membership import BITS, bit_of, bitmap, with_membership
+from strata.llm.membership import BITS, bit_of, bitmap, with_membership, without
 from strata.llm.words import Texts, groups, mixed
 
 #: A pair of similarity 0.8 shares one of 20 bands of 4 with a probability of 0.99997.
@@ -157,9 +157,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``least`` or more lead to) and ``kept`` (the document is that smallest one).
 
     Similarity is that of the sets of five-word runs (Jaccard). Texts without words equal
-    each other. Ids are integers; rows with a null id are left out, and rows that repeat
-    an id share its fate if they share its text. An empty table gives an empty result.
+    each other. Ids are integers; a row with a null id is kept, without a class. Rows that
+    repeat an id share its fate if they share its text. An empty table gives an empty result.
     """
+    nameless = docs.where(F.col(id_col).isNull()).select(F.lit(None).cast("long").alias(id_col), F.lit(None).cast("long").alias("class_id"), F.lit(True).alias("kept"))
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
     sketches = saved(docs.mapInArrow(_sketches, "id long, set_a long, set_b long, n long, bands array<long>"))
     equal = sketches.groupBy("set_a", "set_b", "n").agg(F.min("id").alias("rep"))
@@ -183,7 +184,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     classes = components(links)
     found = members.join(classes, members["rep"] == classes["node"], "left")
-    return found.select(F.col("id").alias(id_col), F.coalesce("class_id", "rep").alias("class_id"), (F.col("id") == F.coalesce("class_id", "rep")).alias("kept"))
+    found = found.select(F.col("id").alias(id_col), F.coalesce("class_id", "rep").alias("class_id"), (F.col("id") == F.coalesce("class_id", "rep")).alias("kept"))
+    return found.union(nameless)
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = 0.8) -> DataFrame:
+    """The rows of ``docs`` that ``near_duplicates`` keeps, whole: one document of each class."""
+    found = near_duplicates(docs, id_col, text_col, least)
+    return without(docs, found.groupBy(id_col).agg(F.max("kept").alias("kept")).where("NOT kept").select(id_col), id_col)
 
 
 def _other_links(keys: DataFrame, links: DataFrame, sets: DataFrame, least: float) -> DataFrame:

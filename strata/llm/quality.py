@@ -112,8 +112,9 @@ def order_rules(docs: DataFrame, text_col: str = "text", rules: dict[str, Rule]
     return sorted(rules, key=lambda name: (-gain.get(name, 0), name))
 
 
-def judge(docs: DataFrame, text_col: str = "text", rules: dict[str, Rule] | None = None) -> DataFrame:
-    """``docs`` without the text, with the measures (long), ``base_failed`` and ``kept``.
+def judge(docs: DataFrame, text_col: str = "text", rules: dict[str, Rule] | None = None, with_text: bool = False) -> DataFrame:
+    """``docs`` with the measures (long), ``base_failed`` and ``kept``, and without the text
+    unless ``with_text``.
 
     Words stand between blank, tab, LF, VT, FF and CR. n_symbols counts ``#*$%&|<>``;
     n_dup_lines the lines with a word that equal an earlier line of the text;
@@ -124,7 +125,7 @@ def judge(docs: DataFrame, text_col: str = "text", rules: dict[str, Rule] | None
     order = order_rules(docs, text_col, rules)
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     text = free_name(docs, "judged_text")
-    rest = docs.withColumn(text, F.col(text_col)).drop(text_col, *names, "base_failed", "kept")
+    rest = docs.withColumn(text, F.col(text_col)).drop(*([] if with_text else [text_col]), *names, "base_failed", "kept")
     schema = rest.drop(text).schema
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
