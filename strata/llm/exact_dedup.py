@@ -40,7 +40,8 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     rows = rows.withColumn(key, F.when(F.col(shared), F.sha2(F.col(text), 256)).otherwise(first.cast("string"))).drop(text, shared)
     rows = saved(rows.withColumn(row, F.monotonically_increasing_id()))
     order = F.struct(F.col(id_col).isNull().alias("none"), F.col(id_col).alias("id"), F.col(row).alias("row"))
-    groups = rows.groupBy(key).agg(F.min(order).alias(first_row), F.count(F.lit(1)).alias("group_size"))
+    # Saved, so that the join can split the rows of a text that very many have.
+    groups = saved(rows.groupBy(key).agg(F.min(order).alias(first_row), F.count(F.lit(1)).alias("group_size")))
     return (rows.join(groups, key).withColumn("keep_id", F.col(f"{first_row}.id"))
             .withColumn("kept", F.col(row) == F.col(f"{first_row}.row")).drop(key, first_row, row))
 
