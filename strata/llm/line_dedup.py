@@ -52,7 +52,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     places = with_membership(places, crowded, bit_of(F.col("chunk")), "perhaps").where("perhaps").drop("perhaps")
     places = saved(places.withColumns({"hash": F.xxhash64("chunk"), "first": F.struct("doc", "at")}))
     # Grouping by the chunk itself compares its bytes.
-    repeated = places.groupBy("hash", "chunk").agg(F.min("first").alias("stays"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    repeated = saved(places.groupBy("hash", "chunk").agg(F.min("first").alias("stays"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
     removed = saved(places.join(repeated, ["hash", "chunk"]).where("first != stays").groupBy("doc").agg(F.collect_set("at").alias(gone)))
 
     # Only texts that lose something are moved.
