@@ -9,6 +9,8 @@ and every aggregation over their output runs on the JVM.
 from __future__ import annotations
 
 import json
+import math
+import re
 import sys
 
 import pandas as pd
@@ -44,9 +46,22 @@ def load_strict(text: str):
     return json.loads(text, object_pairs_hook=_no_duplicates, parse_constant=_reject_constant)
 
 
+#: Marks a number that Python cannot write back, until its text is put in place again.
+_AS_WRITTEN = "number as written 6f1d0c5e: "
+
+
+def _integer(text: str):
+    return _AS_WRITTEN + text if text == "-0" else int(text)
+
+
+def _decimal(text: str):
+    value = float(text)
+    return _AS_WRITTEN + text if math.isinf(value) else value
+
+
 def _load_ordered(text: str):
     """Decode keeping each object's key order (dicts keep insertion order)."""
-    return json.loads(text, parse_constant=_reject_constant)
+    return json.loads(text, parse_constant=_reject_constant, parse_int=_integer, parse_float=_decimal)
 
 
 def _top_type(v) -> str:
@@ -72,6 +87,8 @@ CHECK_TYPE = StructType([
 
 
 def _check_one(body, key):
+    if body is None:
+        return (False, None, None, None)
     try:
         v = load_strict(body)
     except (ValueError, RecursionError):
@@ -91,14 +108,15 @@ def _check_one(body, key):
 def check_json(body: pd.Series, key: pd.Series) -> pd.DataFrame:
     """struct(valid, top_type, n_records, total) of one body: ``n_records`` is the
     length of the array under member ``key``, ``total`` the integer member ``total``."""
-    out = [_check_one(b, k) for b, k in zip(body, key)]
-    return pd.DataFrame(out, columns=["valid", "top_type", "n_records", "total"])
+    out = pd.DataFrame([_check_one(b, k) for b, k in zip(body, key)], columns=["valid", "top_type", "n_records", "total"], dtype=object)
+    return out.astype({"valid": bool, "n_records": "Int32", "total": "Int64"})  # a null must not turn the others into floats
 
 
 def landed_text(body: str) -> str:
     """The landed form of a document: two-space indent, original key order, non-ASCII
-    escaped as \\uXXXX, integers as written, other numbers in shortest round-trip form."""
-    return json.dumps(_load_ordered(body), indent=2, ensure_ascii=True)
+    escaped as \\uXXXX, integers as written, other numbers in shortest round-trip form.
+    Numbers beyond the range of a double stay as written too."""
+    return re.sub(f'"{_AS_WRITTEN}([^"]*)"', r"\1", json.dumps(_load_ordered(body), indent=2, ensure_ascii=True))
 
 
 @F.pandas_udf(StringType())

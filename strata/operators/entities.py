@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window, functions as F
 from strata.functions.money import cents
 from strata.functions.text import (clean_city, clean_lower, clean_message, clean_state,
                                    clean_zip5, strip_ws)
-from strata.operators.joins import bounded_broadcast
 from strata.operators.validate import Rule
 
 PAYMENT_METHODS = ["credit_card", "bank_slip", "voucher", "debit_card"]
@@ -50,7 +49,7 @@ def _positive(c: str):
 
 def clean_catalog(catalog: DataFrame, category_names: DataFrame) -> DataFrame:
     """Products with cleaned category, English name, measures (0 as null) and volume."""
-    lookup = bounded_broadcast(category_lookup(category_names))
+    lookup = category_lookup(category_names)
     base = catalog.select(
         "product_id",
         clean_lower("category").alias("category"),

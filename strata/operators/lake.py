@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from strata.operators.joins import bounded_broadcast
+from strata.functions.time import month_of
 
 
 def complete_snapshots(runs: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def select_latest(objects: DataFrame, runs: DataFrame, as_of=None) -> DataFrame:
     """Objects of each source's newest complete snapshot. The chosen snapshots are
     one row per source, so the semi join broadcasts them and, over a lake stored
     by source and snapshot, prunes every other snapshot's files."""
-    chosen = bounded_broadcast(latest_complete(runs, as_of))
+    chosen = latest_complete(runs, as_of)
     return (objects.join(chosen, ["source", "snapshot_id"], "left_semi")
                    .select("object_key", "source", "snapshot_id", "name", "size_bytes"))
 
@@ -45,13 +45,12 @@ def snapshot_diff(objects: DataFrame, runs: DataFrame) -> DataFrame:
     Each object is emitted twice, as the current side of its own snapshot's pair
     and as the previous side of the next snapshot's pair; one aggregation by
     (source, pair, name) then sees both sides. That is a single shuffle with no
-    full outer join, and the pair table (one row per snapshot) is broadcast.
+    full outer join.
     """
     done = complete_snapshots(runs).select("source", "snapshot_id")
     by_id = Window.partitionBy("source").orderBy("snapshot_id")
     pairs = (done.withColumn("prev_snapshot_id", F.lag("snapshot_id").over(by_id))
                  .withColumn("next_snapshot_id", F.lead("snapshot_id").over(by_id)))
-    pairs = bounded_broadcast(pairs, max_rows=1_000_000)
     objs = objects.select("source", "snapshot_id", "name", "sha256").join(pairs, ["source", "snapshot_id"])
     cur = (objs.filter(F.col("prev_snapshot_id").isNotNull())
                .select("source", "snapshot_id", "name", F.col("sha256").alias("cur_sha"),
@@ -105,7 +104,7 @@ def storage_by_month(objects: DataFrame) -> DataFrame:
     first = objects.groupBy("source", "sha256").agg(F.min("snapshot_id").alias("_first"))
     tagged = objects.join(first, ["source", "sha256"])
     redundant = F.when(F.col("snapshot_id") > F.col("_first"), F.col("size_bytes")).otherwise(F.lit(0))
-    return (tagged.groupBy("source", F.date_format("landed_ts", "yyyy-MM").alias("month"))
+    return (tagged.groupBy("source", month_of("landed_ts").alias("month"))
             .agg(F.count(F.lit(1)).alias("n_objects"),
                  F.sum("size_bytes").cast("bigint").alias("total_bytes"),
                  F.count_distinct("sha256").alias("distinct_contents"),

@@ -5,8 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from strata.functions.time import snapshot_id_of
 from strata.operators import api as A
-from strata.operators.joins import bounded_broadcast
 
 
 def select_files(files: DataFrame, suffix: str = ".csv") -> DataFrame:
@@ -17,15 +17,15 @@ def select_files(files: DataFrame, suffix: str = ".csv") -> DataFrame:
 
 def snapshot_id(ts: F.Column) -> F.Column:
     """Snapshot folder id of a run time: yyyyMMdd_HHmmss of its UTC wall clock."""
-    return F.date_format(ts, "yyyyMMdd_HHmmss")
+    return snapshot_id_of(ts)
 
 
 def snapshot_keys(runs: DataFrame, objects: DataFrame) -> DataFrame:
     """Per landed object with a matching run: the run, the snapshot id rebuilt from
     the run's start time, the key rebuilt from it, and whether it matches the
-    stored key. Runs are one row per landing run, broadcast after a size check."""
-    r = bounded_broadcast(runs.select("run_id", "source", "snapshot_id",
-                                      snapshot_id(F.col("started_ts")).alias("run_snapshot_id")))
+    stored key."""
+    r = runs.select("run_id", "source", "snapshot_id",
+                                      snapshot_id(F.col("started_ts")).alias("run_snapshot_id"))
     built = F.concat_ws("/", "source", "run_snapshot_id", "name")
     return (objects.join(r, ["source", "snapshot_id"])
                    .select("object_key", "run_id", "run_snapshot_id", built.alias("built_key"),

@@ -16,7 +16,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from strata.operators.joins import bounded_broadcast
 from strata.session import checkpoint_root
 
 
@@ -60,7 +59,7 @@ def running_sums(df: DataFrame, order: Sequence[Column], key: Column, sums: dict
                             *[F.coalesce(F.sum(n).over(before), F.lit(0)).alias(f"_off_{n}") for n in sums])
     upper = Window.currentRow if inclusive else -1
     w = Window.partitionBy(*parts, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, upper)
-    out = ranged.join(bounded_broadcast(offsets), [*parts, "_range"])
+    out = ranged.join(offsets, [*parts, "_range"])
     for n, c in sums.items():
         out = out.withColumn(n, F.col(f"_off_{n}") + F.coalesce(F.sum(c).over(w), F.lit(0)))
     return out.drop("_range", *[f"_off_{n}" for n in sums])
@@ -94,7 +93,7 @@ def rank_quantile(df: DataFrame, col: str, n_groups: int, out: str, ascending: b
     """Add ``out``, the rank group of each row's value (``value_quantiles``). The
     histogram joins back on the value; it is broadcast only when its row count is
     checked small, else adaptive execution splits a hot value."""
-    return df.join(bounded_broadcast(value_quantiles(df, col, n_groups, out, ascending, n)), col, "left")
+    return df.join(value_quantiles(df, col, n_groups, out, ascending, n), col, "left")
 
 
 def nearest_rank_percentiles(df: DataFrame, col: str, group_by: Sequence[str],
@@ -106,7 +105,7 @@ def nearest_rank_percentiles(df: DataFrame, col: str, group_by: Sequence[str],
     parts = list(group_by)
     ranked = value_ranks(df.filter(F.col(col).isNotNull()), col, True, partition_by=parts)
     sizes = ranked.groupBy(*parts).agg(F.sum("n").alias("_size"))
-    with_size = ranked.join(bounded_broadcast(sizes), parts)
+    with_size = ranked.join(sizes, parts)
     aggs = [F.min(F.when(F.col("at_or_below") * F.lit(den) >= F.col("_size") * F.lit(num), F.col(col))).alias(name)
             for name, (num, den) in fractions.items()]
     return with_size.groupBy(*parts).agg(*aggs)

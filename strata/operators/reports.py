@@ -17,7 +17,6 @@ from strata.functions.time import days_between, hours_between, month_of, whole_d
 from strata.operators import entities as E
 from strata.operators import orders as O
 from strata.operators.gold import order_lines
-from strata.operators.joins import bounded_broadcast
 from strata.operators.ranking import nearest_rank_percentiles, rank_quantile, running_sums, value_quantiles
 from strata.session import checkpoint_root
 
@@ -61,10 +60,10 @@ def lifetime_value(latest: DataFrame, lines: DataFrame, shoppers: DataFrame) ->
     return per.withColumn("aov", F.col("revenue").cast("double") / F.col("n_orders"))
 
 
-def rfm(latest: DataFrame, lines: DataFrame, shoppers: DataFrame) -> DataFrame:
+def rfm(latest: DataFrame, lines: DataFrame, shoppers: DataFrame, purchases: DataFrame) -> DataFrame:
     """Recency, frequency and monetary value per person as of the last purchase
-    day, each scored 1-5 by rank quintile (5 best)."""
-    as_of = latest.agg(F.max("purchase_ts")).first()[0]
+    in any export, each scored 1-5 by rank quintile (5 best)."""
+    as_of = purchases.agg(F.max("purchase_ts")).first()[0]
     ltv = lifetime_value(latest, lines, shoppers)
     base = ltv.select(
         "person_id",
@@ -80,7 +79,7 @@ def rfm(latest: DataFrame, lines: DataFrame, shoppers: DataFrame) -> DataFrame:
     scored = base
     for col, out, asc in scores:
         ranks = value_quantiles(base, col, 5, out, ascending=asc, n=n)
-        scored = scored.join(bounded_broadcast(ranks), col, "left")
+        scored = scored.join(ranks, col, "left")
     return scored.select("person_id", "recency_days", "frequency", "monetary", "r", "f", "m")
 
 
@@ -246,7 +245,7 @@ def merchant_monthly_top(lines: DataFrame, latest: DataFrame, top: int = 10) ->
     months = per.groupBy("order_month").agg(F.sum("revenue").alias("_month_rev"))
     w = Window.partitionBy("order_month").orderBy(F.col("revenue").desc(), F.col("merchant_id").asc())
     best = per.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= top)
-    return (best.join(bounded_broadcast(months), "order_month")
+    return (best.join(months, "order_month")
             .select("order_month", F.col("rank").cast("int").alias("rank"), "merchant_id", "revenue", "n_orders",
                     _ratio(F.col("revenue"), F.col("_month_rev")).alias("share")))
 
@@ -304,7 +303,7 @@ def payment_mix(payments: DataFrame, latest: DataFrame) -> DataFrame:
     per = paid.groupBy("order_month", "method").agg(F.count(F.lit(1)).alias("n_payments"),
                                                     F.sum("amount").cast(TOTAL).alias("amount"))
     months = per.groupBy("order_month").agg(F.sum("amount").alias("_month"))
-    return (per.join(bounded_broadcast(months), "order_month")
+    return (per.join(months, "order_month")
             .select("order_month", "method", "n_payments", "amount", _ratio(F.col("amount"), F.col("_month")).alias("share")))
 
 

@@ -12,7 +12,7 @@ from strata.session import Tables
 
 def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return R.rfm(O.latest_orders(t.purchases), t.purchase_lines, t.shoppers)
+    return R.rfm(O.latest_orders(t.purchases), t.purchase_lines, t.shoppers, t.purchases)
 
 
 def shopper_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:

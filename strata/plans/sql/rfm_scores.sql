@@ -5,7 +5,7 @@ ltv AS (
   FROM person_orders LEFT JOIN rev r USING (order_id) GROUP BY 1),
 base AS (
   SELECT person_id,
-         CAST(floor(date_diff('microsecond', last_order, (SELECT max(purchase_ts) FROM latest)) / 86400000000.0) AS INT) AS recency_days,
+         CAST(floor(date_diff('microsecond', last_order, (SELECT max(purchase_ts) FROM purchases)) / 86400000000.0) AS INT) AS recency_days,
          n_orders AS frequency, revenue AS monetary
   FROM ltv)
 SELECT person_id, recency_days, frequency, monetary,

@@ -1,8 +1,7 @@
 """Zip archives of export files as a DataFrame of member files.
 
-Archives are found with Spark's ``binaryFile`` source, selecting only the path
-and length so no archive is read on the driver or loaded whole into a row. Each
-task then opens its archives through ``pyarrow.fs`` (local disk, HDFS or an
+The folder is listed through ``pyarrow.fs``, because Spark's file sources pass over
+empty files and names that begin with ``_`` or ``.``. Each task then opens its archives through ``pyarrow.fs`` (local disk, HDFS or an
 object store alike) and yields one row per member, so unpacking runs in
 parallel across archives.
 """
@@ -16,7 +15,7 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 # Ship this module's code with each task so executors need not have the package
 # installed (on a cluster it may also be distributed with --py-files).
@@ -27,11 +26,15 @@ CONTENT_SCHEMA = "archive STRING, name STRING, content BINARY"
 
 
 def _open(uri: str):
+    fs, path = _located(uri)
+    return fs.open_input_file(path)
+
+
+def _located(uri: str):
     from pyarrow import fs as pafs
     if uri.startswith("file:") and not uri.startswith("file://"):
         uri = "file://" + uri[len("file:"):]
-    fs, path = pafs.FileSystem.from_uri(uri)
-    return fs.open_input_file(path)
+    return pafs.FileSystem.from_uri(uri)
 
 
 def _members(uri: str, keep: Callable[[str], bool] | None):
@@ -44,10 +47,15 @@ def _members(uri: str, keep: Callable[[str], bool] | None):
             yield info.filename, zf.read(info)
 
 
-def archive_paths(spark: SparkSession, folder: str, pattern: str = "*.zip") -> DataFrame:
-    """Paths of the archives in ``folder`` (content is not read)."""
-    return (spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
-                 .select(F.col("path").alias("archive")))
+def archive_paths(spark: SparkSession, folder: str, suffix: str = ".zip") -> DataFrame:
+    """Paths of all archives in ``folder``, whatever their size and name, spread over
+    tasks. An archive that is not a complete zip file fails when it is opened."""
+    from pyarrow import fs as pafs
+    fs, path = _located(folder)
+    found = [(f"{folder.rstrip('/')}/{f.base_name}",) for f in fs.get_file_info(pafs.FileSelector(path))
+             if f.type == pafs.FileType.File and f.base_name.endswith(suffix)]
+    paths = spark.createDataFrame(found, "archive STRING")
+    return paths.repartition(max(1, len(found)), "archive")
 
 
 def extract_members(archives: DataFrame, keep: Callable[[str], bool] | None = None) -> DataFrame:

@@ -3,7 +3,8 @@
 Requests are a DataFrame (endpoint, page, url). They are spread over
 ``concurrency`` partitions, which caps how many calls run at once against the
 API; each task sends its requests one by one with a timeout. A failed call is
-not an exception: it becomes a row with a null status and the error text, or
+not an exception: it becomes a row with a null status and the error text (so does a
+response whose bytes are not UTF-8), or
 the HTTP status and body of an error response, for the status gate to judge.
 """
 
@@ -36,9 +37,9 @@ def _fetch(timeout: float):
                 fetched = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
                 try:
                     with urllib.request.urlopen(url, timeout=timeout) as resp:
+                        body = resp.read().decode("utf-8")
                         status = getattr(resp, "status", None) or 200
-                        body = resp.read().decode("utf-8", errors="replace")
-                except urllib.error.HTTPError as e:
+                except urllib.error.HTTPError as e:  # the body of an error is kept for people to read
                     status, body = e.code, e.read().decode("utf-8", errors="replace")
                 except Exception as e:  # transport failures become rows, judged by the status gate
                     error = f"{type(e).__name__}: {e}"

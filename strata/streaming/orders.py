@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import posixpath
 
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from strata.operators import orders as O
@@ -102,8 +103,8 @@ def stream_daily_counts(spark: SparkSession, source_dir: str, out_dir: str, chec
 
 def daily_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """Sum of the stored per-batch increments per day."""
-    try:
-        inc = spark.read.schema("day DATE, n_orders BIGINT, batch_id BIGINT").parquet(out_dir)
-    except Exception:
+    fs, path = pafs.FileSystem.from_uri(out_dir)
+    if fs.get_file_info(path).type == pafs.FileType.NotFound:  # no batch has run yet
         return spark.createDataFrame([], "day DATE, n_orders BIGINT")
+    inc = spark.read.schema("day DATE, n_orders BIGINT, batch_id BIGINT").parquet(out_dir)
     return inc.groupBy("day").agg(F.sum("n_orders").cast("bigint").alias("n_orders"))

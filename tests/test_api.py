@@ -10,7 +10,7 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import data_root, rows_of
+from comparison import data_root, rows_of
 from strata.operators import api as A
 from strata.plans import api
 

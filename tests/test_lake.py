@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from conftest import data_root, rows_of
+from comparison import data_root, rows_of
 from strata.operators import lake as L
 
 OBJ = "object_key STRING, source STRING, snapshot_id STRING, name STRING, size_bytes BIGINT, sha256 STRING, landed_ts TIMESTAMP_NTZ"

@@ -11,7 +11,7 @@ import tempfile
 
 import pytest
 
-from conftest import data_root, rows_of
+from comparison import data_root, rows_of
 from strata.operators import orders as O
 from strata.plans import silver
 from strata.sources import raw_zone as R
