@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are handled in groups of about so many bytes, to keep the arrays small.
-GROUP_BYTES = 2_000_000
+GROUP_BYTES = 1_000_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
