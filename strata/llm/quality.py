@@ -93,23 +93,16 @@ def fails_base(found: dict[str, np.ndarray]) -> np.ndarray:
     return (found["n_words"] < 10) | (100 * found["n_repeat_words"] > 20 * found["n_words"])
 
 
-def order_rules(docs: DataFrame, text_col: str = "text", rules: dict[str, Rule] | None = None, sample: int = 2000) -> list[str]:
-    """The names of ``rules`` by rejections per second, most first, as measured on at most
-    ``sample`` documents. Only one row per task and rule comes back."""
+def order_rules(docs: DataFrame, text_col: str = "text", rules: dict[str, Rule] | None = None, sample: int = 200) -> list[str]:
+    """The names of ``rules`` by rejections per second, most first, as measured on ``sample``
+    documents, of which the first 100,000 characters count. This settles the order only."""
     rules = RULES if rules is None else rules
-
-    def tried(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, part in groups(batch.column(0)):
-                for name, rule in rules.items():
-                    texts, began = Texts(part), time.perf_counter()
-                    rejected = int(rule(texts).sum())
-                    yield pa.RecordBatch.from_pydict({"rule": [name], "seconds": [time.perf_counter() - began], "rejected": [rejected]})
-
-    found = (docs.select(text_col).limit(sample).mapInArrow(tried, "rule string, seconds double, rejected long")
-             .groupBy("rule").agg(F.sum("seconds").alias("s"), F.sum("rejected").alias("n")).collect())
-    gain = {r["rule"]: r["n"] / max(r["s"], 1e-9) for r in found}
-    return sorted(rules, key=lambda name: (-gain.get(name, 0), name))
+    texts = [r[0] for r in docs.select(F.substring(text_col, 1, 100_000)).head(sample)]
+    gain = {}
+    for name, rule in rules.items():
+        tried, began = Texts(pa.array(texts, pa.string())), time.perf_counter()
+        gain[name] = int(rule(tried).sum()) / (time.perf_counter() - began)
+    return sorted(rules, key=lambda name: (-gain[name], name))
 
 
 def judge(docs: DataFrame, text_col: str = "text", rules: dict[str, Rule] | None = None, with_text: bool = False) -> DataFrame:
