@@ -2,8 +2,8 @@
 
 Each text is cut into chunks of lines. Whether a chunk ends after a line depends on a hash
 that rolls over the last two lines, so two texts with a common passage are cut alike inside
-it, wherever it begins. Chunks found before are removed; the first one in the order of the
-ids stays.
+it, wherever it begins. A line as long as a passage is a chunk of its own. Chunks found
+before are removed; the first one in the order of the ids stays.
 """
 
 from __future__ import annotations
@@ -15,35 +15,41 @@ from strata.llm.columns import free_name, let, saved
 from strata.llm.membership import bit_of, bitmap, with_membership
 
 
-def chunk_lines(text: Column, one_in: int) -> Column:
+def _blanks(text: Column) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "), F.lit("")))
+
+
+def chunk_lines(text: Column, one_in: int, long_line: int) -> Column:
     r"""The text as an array of chunks of lines (texts that ``\n`` would join again). One
-    line in ``one_in`` ends a chunk, as the hash has it."""
+    line in ``one_in`` ends a chunk, as the hash has it; lines with ``long_line`` spaces or
+    more stand alone."""
     def ends(lines: Column, hashes: Column) -> Column:
         last = F.size(lines)
         rolled = lambda i: F.pmod(F.xxhash64(F.get(hashes, i - 2), F.get(hashes, i - 1)), F.lit(one_in))
-        return F.filter(F.sequence(F.lit(1), last), lambda i: (i == last) | (rolled(i) == 0))
+        alone = lambda i: F.get(hashes, i - 1).isNull() | F.get(hashes, i).isNull()
+        return F.filter(F.sequence(F.lit(1), last), lambda i: (i == last) | alone(i) | (rolled(i) == 0))
 
     def chunks(lines: Column, ends: Column) -> Column:
         begin = lambda k: F.coalesce(F.get(ends, k - 1), F.lit(0))
         return F.transform(ends, lambda end, k: F.array_join(F.slice(lines, begin(k) + 1, end - begin(k)), "\n"))
 
     return let(F.split(F.coalesce(text, F.lit("")), "\n"), lambda lines:
-               let(let(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: ends(lines, hashes)), lambda at: chunks(lines, at)))
+               let(let(F.transform(lines, lambda line: F.when(_blanks(line) < long_line, F.xxhash64(line))), lambda hashes: ends(lines, hashes)), lambda at: chunks(lines, at)))
 
 
-def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", one_in: int = 3, least_chars: int = 60) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", one_in: int = 3, least_chars: int = 60, long_line: int = 50) -> DataFrame:
     """``docs`` with repeated chunks taken out of the text, and with n_removed (long), the
     number of chunks removed.
 
-    Only chunks of two lines or more and of ``least_chars`` characters count. Of equal
-    chunks, the first of the smallest id stays, null ids last. Chunks are equal if their
+    Chunks of two lines or more count if they have ``least_chars`` characters, and single
+    lines if they have ``long_line`` spaces, so more words than that. Of equal chunks, the first of the smallest id stays, null ids last. Chunks are equal if their
     bytes are. Rows that repeat an id and its text are treated alike. Null texts stay null;
     a text may become empty. An empty table gives an empty result.
     """
     docs = docs.drop("n_removed")
     chunks, shared, own, gone = (free_name(docs, x) for x in ("line_chunks", "has_shared", "own_id", "gone_chunks"))
-    counts = lambda c: F.contains(c, F.lit("\n")) & (F.length(c) >= least_chars)
-    docs = docs.withColumn(chunks, chunk_lines(F.col(text_col), one_in))
+    counts = lambda c: (F.contains(c, F.lit("\n")) & (F.length(c) >= least_chars)) | (_blanks(c) >= long_line)
+    docs = docs.withColumn(chunks, chunk_lines(F.col(text_col), one_in, long_line))
 
     # Chunks that are alone need no comparison; a bitmap of the hashes met twice tells them.
     keys = docs.select(F.explode(F.filter(chunks, counts)).alias("chunk")).select(bit_of(F.col("chunk")).alias("bit"))

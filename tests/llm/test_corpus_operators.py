@@ -174,3 +174,10 @@ def test_shared_passages_go_wherever_they_begin(spark):
     assert left[0].text == texts[0] and left[2].text == texts[2] and left[1].n_removed > 3
     kept = left[1].text.split("\n")
     assert set(own[1][:-1]) <= set(kept) and len(set(kept) & set(passage)) < 20
+
+
+def test_a_repeated_line_as_long_as_a_passage_goes(spark):
+    long, short = " ".join(f"w{i}" for i in range(51)), " ".join(f"w{i}" for i in range(40))
+    texts = [f"{long}\none", f"two\n{long}\nthree", long, f"{short}\nfour", f"{short}\nfive", f"{long} more\nsix"]
+    left = {r.doc_id: r.text for r in drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert left == {0: texts[0], 1: "two\nthree", 2: "", 3: texts[3], 4: texts[4], 5: texts[5]}
