@@ -30,13 +30,13 @@ ORDER_COLUMNS = ["order_id", "shopper_id", "status", "purchase_ts", "approved_ts
 LINE_COLUMNS = ["order_id", "line_no", "product_id", "merchant_id", "ship_limit_ts", "price", "freight"]
 
 
-def clean_orders(purchases: DataFrame) -> DataFrame:
+def clean_orders(purchases: DataFrame, *extra: str) -> DataFrame:
     """One row per export row: status trimmed and lower-cased (null when empty),
-    ``status_valid`` when it is a known status. Idempotent."""
+    ``status_valid`` when it is a known status. ``extra`` columns stay. Idempotent."""
     status = clean_lower("status")
     return purchases.select(
         *[status.alias("status") if c == "status" else F.col(c) for c in ORDER_COLUMNS],
-        F.coalesce(status.isin(ORDER_STATUSES), F.lit(False)).alias("status_valid"))
+        F.coalesce(status.isin(ORDER_STATUSES), F.lit(False)).alias("status_valid"), *extra)
 
 
 def latest_key() -> Column:

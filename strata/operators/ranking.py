@@ -2,12 +2,10 @@
 single-partition window.
 
 A window with an ORDER BY and no PARTITION BY moves every row into one task. The
-operators here instead cut the order into value ranges (bounds from an
-approximate quantile pass), sum each range (a few rows, broadcast), and run the
-window inside each range only; every range gets the sums of the ranges before it
-as an offset. Ranges are a function of the value, so equal values share a range,
-and ranks are computed over a histogram of distinct values, so a value held by
-many rows is one row of work.
+operators here instead range-partition the rows by the order, sum each partition (one
+row for each), and run the window inside each partition only; every partition gets the
+sums of those before it as an offset. Ranks are computed over a histogram of distinct
+values, so a value held by many rows is one row of work.
 """
 
 from __future__ import annotations
@@ -19,62 +17,34 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from strata.session import checkpoint_root
 
 
-def _n_ranges(df: DataFrame, n_ranges: int | None) -> int:
-    if n_ranges:
-        return n_ranges
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
-
-
-def with_range(df: DataFrame, key: Column, n_ranges: int | None = None, out: str = "_range") -> DataFrame:
-    """Add ``out``, the index of the value range of ``key`` (numeric, monotone in the
-    wanted order, non-null). Bounds come from ``approxQuantile``; only the bounds,
-    at most ``n_ranges - 1`` numbers, reach the driver."""
-    k = _n_ranges(df, n_ranges)
-    keyed = df.withColumn("_rkey", key.cast("double"))
-    bounds: list[float] = []
-    if k > 1:
-        probs = [i / k for i in range(1, k)]
-        bounds = sorted({b for b in keyed.approxQuantile("_rkey", probs, 1.0 / (4 * k)) if b is not None})
-    idx = F.lit(0)
-    for b in bounds:
-        idx = idx + F.when(F.col("_rkey") > F.lit(b), 1).otherwise(0)
-    return keyed.withColumn(out, idx).drop("_rkey")
-
-
-def running_sums(df: DataFrame, order: Sequence[Column], key: Column, sums: dict[str, Column],
-                 inclusive: bool = True, partition_by: Sequence[str] = (),
-                 n_ranges: int | None = None) -> DataFrame:
+def running_sums(df: DataFrame, order: Sequence[Column], sums: dict[str, Column], partition_by: Sequence[str] = ()) -> DataFrame:
     """Add one running sum per ``sums`` entry over rows in ``order`` (within
-    ``partition_by`` groups, if any): the row itself included when ``inclusive``,
-    else only the rows before it. ``order`` must be a total order without ties;
-    ``key`` a numeric column, non-decreasing along ``order``, used to cut ranges."""
+    ``partition_by`` groups, if any), the row itself included. ``order`` must be a total
+    order without ties."""
     parts = list(partition_by)
-    # Read twice (range totals and the windowed pass): a reliable checkpoint
-    # computes it once and leaves nothing cached behind.
+    # Read twice (range totals and the windowed pass): a reliable checkpoint computes the
+    # ranges once, so both see the same ones.
     checkpoint_root(df.sparkSession)
-    ranged = with_range(df, key, n_ranges).checkpoint(eager=True)
+    ranged = df.repartitionByRange(*parts, *order).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
     totals = ranged.groupBy(*parts, "_range").agg(*[F.sum(c).alias(n) for n, c in sums.items()])
     before = Window.partitionBy(*parts).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*parts, "_range",
                             *[F.coalesce(F.sum(n).over(before), F.lit(0)).alias(f"_off_{n}") for n in sums])
-    upper = Window.currentRow if inclusive else -1
-    w = Window.partitionBy(*parts, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, upper)
+    w = Window.partitionBy(*parts, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     out = ranged.join(offsets, [*parts, "_range"])
     for n, c in sums.items():
-        out = out.withColumn(n, F.col(f"_off_{n}") + F.coalesce(F.sum(c).over(w), F.lit(0)))
+        out = out.withColumn(n, F.col(f"_off_{n}") + F.sum(c).over(w))
     return out.drop("_range", *[f"_off_{n}" for n in sums])
 
 
-def value_ranks(df: DataFrame, col: str, ascending: bool = True, partition_by: Sequence[str] = (),
-                n_ranges: int | None = None) -> DataFrame:
+def value_ranks(df: DataFrame, col: str, ascending: bool = True, partition_by: Sequence[str] = ()) -> DataFrame:
     """Histogram of ``col`` (non-null numeric) with ``n`` rows per distinct value,
     ``below`` rows strictly before it in the order and ``at_or_below`` rows up to
     and including it. ``below + 1`` is the SQL RANK() of the value."""
     parts = list(partition_by)
     hist = df.groupBy(*parts, col).agg(F.count(F.lit(1)).alias("n"))
-    c = F.col(col)
-    ranked = running_sums(hist, [c.asc() if ascending else c.desc()], c if ascending else -c,
-                          {"at_or_below": F.col("n")}, inclusive=True, partition_by=parts, n_ranges=n_ranges)
+    order = F.col(col).asc() if ascending else F.col(col).desc()
+    ranked = running_sums(hist, [order], {"at_or_below": F.col("n")}, partition_by=parts)
     return ranked.withColumn("below", F.col("at_or_below") - F.col("n"))
 
 
@@ -88,14 +58,6 @@ def value_quantiles(df: DataFrame, col: str, n_groups: int, out: str, ascending:
         col, (F.floor(F.lit(n_groups) * F.col("below") / F.lit(max(n, 1))) + 1).cast("int").alias(out))
 
 
-def rank_quantile(df: DataFrame, col: str, n_groups: int, out: str, ascending: bool = True,
-                  n: int | None = None) -> DataFrame:
-    """Add ``out``, the rank group of each row's value (``value_quantiles``). The
-    histogram joins back on the value; it is broadcast only when its row count is
-    checked small, else adaptive execution splits a hot value."""
-    return df.join(value_quantiles(df, col, n_groups, out, ascending, n), col, "left")
-
-
 def nearest_rank_percentiles(df: DataFrame, col: str, group_by: Sequence[str],
                              fractions: dict[str, tuple[int, int]]) -> DataFrame:
     """Exact nearest-rank percentiles per group: for each ``name: (num, den)`` the

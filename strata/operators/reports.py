@@ -17,7 +17,7 @@ from strata.functions.time import days_between, hours_between, month_of, whole_d
 from strata.operators import entities as E
 from strata.operators import orders as O
 from strata.operators.gold import order_lines
-from strata.operators.ranking import nearest_rank_percentiles, rank_quantile, running_sums, value_quantiles
+from strata.operators.ranking import nearest_rank_percentiles, running_sums, value_quantiles
 from strata.session import checkpoint_root
 
 
@@ -226,7 +226,7 @@ def merchant_concentration(lines: DataFrame, latest: DataFrame) -> DataFrame:
            .agg(F.count(F.lit(1)).alias("n_lines"), F.sum("price").cast(TOTAL).alias("revenue")))
     tot = per.agg(F.sum("n_lines"), F.sum("revenue")).first()
     n_all, rev_all = float(tot[0] or 0), float(tot[1] or 0)
-    ranked = running_sums(per, [F.col("revenue").desc(), F.col("merchant_id").asc()], -F.col("revenue"),
+    ranked = running_sums(per, [F.col("revenue").desc(), F.col("merchant_id").asc()],
                           {"rank": F.lit(1), "_cum": F.col("revenue")})
     return ranked.select(
         "merchant_id", F.col("rank").cast("int").alias("rank"), "n_lines",

@@ -1,20 +1,15 @@
 """Order exports as a stream.
 
 ``stream_latest_orders`` keeps a stored table of each order's latest version: every
-micro-batch is merged into it from ``foreachBatch``. The table is versioned
-(``strata.sources.tables.VersionedTable``): a merge writes a new version and then
-moves the pointer, so a batch replayed after a restart merges into a consistent
-table and, the merge being idempotent, changes nothing.
+micro-batch becomes one delta of the table (``strata.sources.order_table``), so a batch
+replayed after a restart replaces its own delta.
 
 ``stream_daily_counts`` counts distinct orders per purchase day. A row is too late
 when the end of its purchase day lies more than ``late_days`` before its own
 export time; that test uses only the row, so the result does not depend on how
 the stream is split into micro-batches. Pairs (day, order) are deduplicated in
-streaming state kept until a watermark on the day's deadline has passed; with
-exports arriving in export-time order no row the test keeps is older than the
-watermark, and no pair recurs after its state is dropped. Each micro-batch writes
-its new (day, count) increments under its batch id, so a replayed batch replaces
-its own output; the result is the sum of the increments per day.
+streaming state. A day is stored once, when the watermark has passed its deadline;
+with exports arriving in export-time order no row that counts comes after that.
 """
 
 from __future__ import annotations
@@ -24,8 +19,7 @@ import posixpath
 from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from strata.operators import orders as O
-from strata.sources.tables import VersionedTable
+from strata.sources.order_table import OrderTable
 
 LATEST_COLUMNS = ["order_id", "status", "purchase_ts", "delivered_ts", "extracted_ts"]
 
@@ -37,33 +31,19 @@ def _source(spark: SparkSession, folder: str, schema, files_per_batch: int | Non
     return reader.parquet(folder)
 
 
-def merge_batch(table: VersionedTable, batch: DataFrame) -> None:
-    """Merge one batch of raw exports into the stored latest-version table."""
-    current = table.read()
-    table.replace(O.merge_latest(current, batch))
-
-
 def stream_latest_orders(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str,
                          files_per_batch: int | None = None) -> DataFrame:
     """Process every export file not yet processed (an ``availableNow`` run that
-    resumes from ``checkpoint``) and return the stored table."""
+    resumes from ``checkpoint``) and return the stored table. Compacting it is left to
+    the caller (``OrderTable.compact``)."""
     schema = spark.read.parquet(source_dir).schema
-    table = VersionedTable(spark, table_path)
+    table = OrderTable(spark, table_path)
     query = (_source(spark, source_dir, schema, files_per_batch)
-             .writeStream.foreachBatch(lambda batch, _id: merge_batch(table, batch))
+             .writeStream.foreachBatch(lambda batch, number: table.add(batch, F.lit(f"stream-{number}")))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return latest_table(table)
-
-
-def latest_table(table: VersionedTable) -> DataFrame:
-    stored = table.read()
-    if stored is None:
-        return table.spark.createDataFrame(
-            [], "order_id BIGINT, status STRING, purchase_ts TIMESTAMP_NTZ, delivered_ts TIMESTAMP_NTZ, "
-                "extracted_ts TIMESTAMP_NTZ")
-    return stored.select(*LATEST_COLUMNS)
+    return table.read().select(*LATEST_COLUMNS)
 
 
 def counted_rows(rows: DataFrame, late_days: int = 3) -> DataFrame:
@@ -75,36 +55,52 @@ def counted_rows(rows: DataFrame, late_days: int = 3) -> DataFrame:
                 .filter(F.col("extracted_ts") <= F.col("deadline")))
 
 
-def _write_increments(out_dir: str):
+def _write_days(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.groupBy("day").agg(F.count(F.lit(1)).alias("n_orders"))
-              .write.mode("overwrite").parquet(posixpath.join(out_dir, f"batch_id={batch_id}")))
+        batch.select("day", "n_orders").write.mode("overwrite").parquet(posixpath.join(out_dir, f"batch_id={batch_id}"))
     return write
 
 
 def stream_daily_counts(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                         late_days: int = 3, files_per_batch: int | None = None) -> DataFrame:
     """Distinct orders per purchase day, late exports accepted up to ``late_days``
-    after the day ends. Resumes from ``checkpoint``; returns the day totals."""
+    after the day ends. Resumes from ``checkpoint``; returns the days stored so far,
+    which are final. ``close_daily_counts`` stores the others once the input has ended."""
     schema = spark.read.parquet(source_dir).schema
     kept = counted_rows(_source(spark, source_dir, schema, files_per_batch), late_days)
     # A deadline is at most late_days + 1 day after its row's export time; the
     # margin keeps every counted row inside the watermark.
     # Watermarks need a zoned timestamp; the cast keeps the deadlines' order.
-    firsts = (kept.withColumn("_deadline", F.col("deadline").cast("timestamp"))
-                  .withWatermark("_deadline", f"{late_days + 4} days")
-                  .dropDuplicates(["day", "order_id", "_deadline"]))
-    query = (firsts.writeStream.foreachBatch(_write_increments(out_dir))
+    days = (kept.withColumn("_deadline", F.col("deadline").cast("timestamp"))
+                .withWatermark("_deadline", f"{late_days + 4} days")
+                .dropDuplicates(["day", "order_id", "_deadline"])
+                .groupBy("_deadline", "day").agg(F.count(F.lit(1)).alias("n_orders")))
+    query = (days.writeStream.outputMode("append").foreachBatch(_write_days(out_dir))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return daily_totals(spark, out_dir)
+    return stored_days(spark, out_dir)
+
+
+def close_daily_counts(spark: SparkSession, source_dir: str, out_dir: str, late_days: int = 3) -> DataFrame:
+    """Store the days that are still open, counted from the exports, and return all days.
+    For the end of the input, when no later export can close them. Calling it again
+    stores the same days again in their place."""
+    final = stored_days(spark, out_dir, closing=False)
+    kept = counted_rows(spark.read.parquet(source_dir), late_days)
+    still_open = (kept.join(final, "day", "left_anti").groupBy("day").agg(F.count_distinct("order_id").alias("n_orders")))
+    _write_days(out_dir)(still_open, _CLOSING)
+    return stored_days(spark, out_dir)
+
+
+#: Takes the place of a batch number for the days stored when the input has ended.
+_CLOSING = -1
 
 
-def daily_totals(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Sum of the stored per-batch increments per day."""
+def stored_days(spark: SparkSession, out_dir: str, closing: bool = True) -> DataFrame:
+    """The days stored so far, with or without those stored by ``close_daily_counts``."""
     fs, path = pafs.FileSystem.from_uri(out_dir)
     if fs.get_file_info(path).type == pafs.FileType.NotFound:  # no batch has run yet
         return spark.createDataFrame([], "day DATE, n_orders BIGINT")
-    inc = spark.read.schema("day DATE, n_orders BIGINT, batch_id BIGINT").parquet(out_dir)
-    return inc.groupBy("day").agg(F.sum("n_orders").cast("bigint").alias("n_orders"))
+    days = spark.read.schema("day DATE, n_orders BIGINT, batch_id BIGINT").parquet(out_dir)
+    return (days if closing else days.where(F.col("batch_id") != _CLOSING)).select("day", "n_orders")

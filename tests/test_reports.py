@@ -8,9 +8,11 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata.operators import orders as O
 from strata.operators import reports as R
+from strata.operators.ranking import running_sums
 
 LINES = "order_id BIGINT, line_no INT, product_id BIGINT, merchant_id BIGINT, ship_limit_ts TIMESTAMP_NTZ, " \
         "price DOUBLE, freight DOUBLE"
@@ -97,3 +99,18 @@ def test_latest_orders_picks_the_latest_version_of_a_hot_order(spark):
     assert got[1].extracted_ts == T0 + dt.timedelta(days=300)
     assert got[1].n_versions == 202
     assert got[2].status == "invoiced" and got[2].n_versions == 1
+
+
+def test_running_sums_over_very_many_ranges(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2000")
+    try:
+        rows = running_sums(spark.range(5000).selectExpr("id", "id % 7 AS v"), [F.col("v").desc(), F.col("id").asc()],
+                            {"total": F.col("v"), "place": F.lit(1)}).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    want, total = {}, 0
+    for place, i in enumerate(sorted(range(5000), key=lambda i: (-(i % 7), i)), 1):
+        total += i % 7
+        want[i] = (total, place)
+    assert {r.id: (r.total, r.place) for r in rows} == want

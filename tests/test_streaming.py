@@ -9,12 +9,12 @@ import os
 import random
 import tempfile
 
-import pytest
+from pyspark.sql import functions as F
 
 from comparison import data_root, rows_of
 from strata.operators import orders as O
-from strata.plans import silver
 from strata.sources import raw_zone as R
+from strata.sources.order_table import OrderTable
 from strata.streaming import orders as S
 from strata.streaming import snapshots as N
 
@@ -49,10 +49,15 @@ def test_upsert_order_and_replay_do_not_matter(spark):
         rows = ROWS[:]
         random.Random(seed).shuffle(rows)
         path = tempfile.mkdtemp(prefix="strata-upsert-")
-        for i in range(0, len(rows), 2):
-            got = silver.upsert_orders(spark, path, spark.createDataFrame(rows[i:i + 2], SCHEMA))
-        got = silver.upsert_orders(spark, path, spark.createDataFrame(rows[:3], SCHEMA))   # replay
-        assert rows_of(got.collect()) == rows_of(full)
+        table = OrderTable(spark, path)
+        for i in range(0, len(rows), 3):
+            table.add(spark.createDataFrame(rows[i:i + 3], SCHEMA), F.lit(i))
+            if i == 3 * seed:
+                table.compact()
+        base = table._folder("base")
+        table.add(spark.createDataFrame(rows[:3], SCHEMA), F.lit(0))   # replay
+        assert table._folder("base") == base
+        assert rows_of(_latest(table.read().collect())) == rows_of(full)
     assert sorted((r[0], r[1]) for r in full) == [(1, "delivered"), (2, "approved"), (3, "processing")]
 
 
@@ -96,11 +101,13 @@ def test_daily_counts_lateness_limit(spark):
     ]
     src = _export_folder(spark, [rows[:2], rows[2:4], rows[4:]])
     out, ckpt = tempfile.mkdtemp(prefix="strata-out-"), tempfile.mkdtemp(prefix="strata-ckpt-")
-    got = S.stream_daily_counts(spark, src, out, ckpt, late_days=3, files_per_batch=1)
-    assert sorted(tuple(r) for r in got.collect()) == [(dt.date(2024, 1, 1), 2), (dt.date(2024, 1, 2), 1),
-                                                       (dt.date(2024, 1, 9), 1)]
-    again = S.stream_daily_counts(spark, src, out, ckpt, late_days=3, files_per_batch=1)
-    assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in got.collect())
+    counts = {dt.date(2024, 1, 1): 2, dt.date(2024, 1, 2): 1, dt.date(2024, 1, 9): 1}
+    days = lambda df: sorted(tuple(r) for r in df.collect())
+    final = days(S.stream_daily_counts(spark, src, out, ckpt, late_days=3, files_per_batch=1))
+    assert set(final) < set(counts.items())                       # the last day is still open
+    assert days(S.stream_daily_counts(spark, src, out, ckpt, late_days=3, files_per_batch=1)) == final
+    for _ in range(2):
+        assert days(S.close_daily_counts(spark, src, out, late_days=3)) == sorted(counts.items())
 
 
 def test_incremental_snapshots_once_each(spark):
