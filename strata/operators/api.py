@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from strata.functions.documents import check_json, field_paths, landed_form
+from strata.functions.money import TOTAL
 
 PRICE = "decimal(12,2)"
 
@@ -161,3 +162,19 @@ def field_inventory(responses: DataFrame) -> DataFrame:
                  F.sum("n_null").cast("bigint").alias("n_null"),
                  F.min("fetched_ts").alias("first_seen"),
                  F.max("fetched_ts").alias("last_seen")))
+
+
+def price_gaps(lines: DataFrame, links: DataFrame, products: DataFrame) -> DataFrame:
+    """Each order line with the API price in force when it was bought, and the difference.
+
+    ``lines`` are clean lines with their purchase time, ``links`` name the API product of a
+    catalog product, ``products`` are the records of good responses. The price in force is
+    that of the latest response before the purchase; records without a price don't count.
+    Lines without a link or an earlier response stay, with nulls."""
+    periods = price_history(products.where(F.col("price").isNotNull())).select(
+        F.col("product_id").alias("_api_id"), "valid_from", "valid_to", F.col("price").alias("api_price"))
+    in_force = (F.col("api_product_id") == F.col("_api_id")) & (F.col("purchase_ts") >= F.col("valid_from")) \
+        & (F.col("valid_to").isNull() | (F.col("purchase_ts") < F.col("valid_to")))
+    priced = lines.join(links.select("product_id", "api_product_id"), "product_id", "left").join(periods, in_force, "left")
+    return priced.select("order_id", "line_no", "product_id", "merchant_id", "purchase_ts", F.col("price").cast(TOTAL).alias("price"),
+                         "api_product_id", "api_price", (F.col("price") - F.col("api_price")).cast(TOTAL).alias("price_gap"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from strata.functions.money import TOTAL
-from strata.functions.text import clean_lower, clean_upper
+from strata.functions.text import clean_lower, clean_upper, nfc
 from strata.functions.time import days_between, hours_between, month_of, whole_days_between
 from strata.operators import entities as E
 from strata.operators import orders as O
@@ -356,3 +356,18 @@ def review_answer_time(reviews: DataFrame) -> DataFrame:
                                             F.avg((F.col("hours") <= 24).cast("double")).alias("within_day"))
     pct = nearest_rank_percentiles(answered, "hours", ["score"], {"p50_hours": (1, 2), "p90_hours": (9, 10)})
     return summary.join(pct, "score").select("score", "n", "p50_hours", "p90_hours", "within_day")
+
+
+def complaint_words(reviews: DataFrame) -> DataFrame:
+    """Per word, how many reviews hold it, how many of those have a score of 1 or 2, and
+    how much larger that share is than among all reviews (``lift``). Words are runs of
+    letters and combining marks, in lower case and NFC."""
+    rows = (reviews.where(F.col("score").between(1, 5) & F.col("message").isNotNull())
+            .select("review_id", "order_id", "score", "message").distinct())
+    low = F.col("score") <= 2
+    n, n_low = rows.agg(F.count(F.lit(1)), F.count_if(low)).first()
+    words = F.regexp_extract_all(nfc(F.lower("message")), F.lit(r"([\p{L}\p{M}]+)"))
+    per = (rows.select(low.alias("low"), F.explode(F.array_distinct(words)).alias("word"))
+           .groupBy("word").agg(F.count(F.lit(1)).alias("n_reviews"), F.count_if("low").alias("n_low")))
+    share = F.lit(n_low / n if n_low else None).cast("double")
+    return per.withColumn("lift", F.col("n_low") / F.col("n_reviews") / share)

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.operators import api as A
 from strata.operators import gold as G
+from strata.operators import monitoring as M
 from strata.operators import orders as O
 from strata.operators import reports as R
 from strata.session import Tables
+from strata.sources.exports import EXPORT_SCHEMAS
 
 
 def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,3 +108,27 @@ def repeat_buyer_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return R.cohort_retention(O.latest_orders(t.purchases), t.shoppers)
+
+
+def merchant_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return M.merchant_scorecard(t.purchase_lines, O.latest_orders(t.purchases), t.reviews)
+
+
+def order_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.order_backlog(O.latest_orders(Tables(spark, data_dir).purchases))
+
+
+def export_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return M.profile_tables({name: getattr(t, name) for name in EXPORT_SCHEMAS})
+
+
+def review_complaint_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.complaint_words(Tables(spark, data_dir).reviews)
+
+
+def api_price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return A.price_gaps(G.order_lines(t.purchase_lines, O.latest_orders(t.purchases)), t.product_links,
+                        A.product_records(t.api_responses))
