@@ -163,7 +163,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     nameless = docs.where(F.col(id_col).isNull()).select(F.lit(None).cast("long").alias(id_col), F.lit(None).cast("long").alias("class_id"), F.lit(True).alias("kept"))
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
     sketches = saved(docs.mapInArrow(_sketches, "id long, set_a long, set_b long, n long, bands array<long>"))
-    equal = sketches.groupBy("set_a", "set_b", "n").agg(F.min("id").alias("rep"))
+    # Saved, so that the join can split the rows of a text that very many have.
+    equal = saved(sketches.groupBy("set_a", "set_b", "n").agg(F.min("id").alias("rep")))
     members = saved(sketches.select("id", "set_a", "set_b", "n").join(equal, ["set_a", "set_b", "n"]).select("id", "rep"))
 
     # Buckets that hold different texts, and the most central one of each.
