@@ -3,6 +3,7 @@
 Every licence has a template. Its rarest words, counted over all texts, go into an index
 with their positions. A text that has several of them at the same distances as the template
 is a candidate, and it gets the licence's label if it also has the licence's key phrase.
+The names of licences are short templates of their own, as most texts only refer to one.
 """
 
 from __future__ import annotations
@@ -31,9 +32,16 @@ TEMPLATES = {
     "unlicense": ("free and unencumbered software", "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software"),
 }
 
+#: Name -> label. A name is its own key phrase, and all its telling words must stand as in it.
+NAMES = {
+    "apache license 2 0": "apache-2", "apache 2 0 license": "apache-2", "bsd license": "bsd", "creative commons attribution noncommercial": "cc-by-nc",
+    "creative commons attribution sharealike": "cc-by-sa", "cc by sa": "cc-by-sa", "gnu general public license": "gpl", "gnu gpl": "gpl", "isc license": "isc", "the mit license": "mit",
+    "mozilla public license 2 0": "mpl-2", "mozilla public license v 2 0": "mpl-2", "mozilla public license version 2 0": "mpl-2", "the unlicense": "unlicense",
+}
+
 #: Everything in ASCII but digits and small letters separates words; other characters are part of them.
 _BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-#: Rare words that the index has of each licence, and how many must stand as in the template.
+#: Rare words that the index has of each notice, and how many must stand as in the template.
 RARE, AGREE = 8, 4
 
 
@@ -60,27 +68,32 @@ def _places(words: Column, phrase: str) -> Column:
     return F.filter(starts, lambda i: F.array_join(F.slice(words, i + 1, F.lit(len(parts))), " ") == phrase)
 
 
-def scan_licences(docs: DataFrame, text_col: str = "text", phrases: dict[str, str] | None = None, templates: dict[str, tuple[str, str]] | None = None) -> DataFrame:
+def scan_licences(docs: DataFrame, text_col: str = "text", phrases: dict[str, str] | None = None, templates: dict[str, tuple[str, str]] | None = None,
+                  names: dict[str, str] | None = None) -> DataFrame:
     """``docs`` without the text, with n_words, n_base, first_word, last_word, base_labels,
     labels and score.
 
     The n_base places are those of ``phrases``; first_word and last_word are the smallest and
     largest of them, null if there is none. base_labels are their labels, labels also those
-    of the templates found (distinct, sorted, joined by commas). score is 1 with a phrase, else
-    the largest share of a licence's rare words that stand as in its template. Null and
+    of the templates and names found (distinct, sorted, joined by commas). score is 1 with a
+    phrase, else the largest share of a template's rare words that stand as in it. Null and
     empty texts have no words. Columns of these names are replaced.
     """
     phrases, templates = PHRASES if phrases is None else phrases, TEMPLATES if templates is None else templates
+    names = NAMES if names is None else names
+    # (label, key phrase, words, how many of the rare ones must stand as in the template)
+    known = [(label, key, template_words(notice), AGREE) for label, (key, notice) in templates.items()]
+    known += [(label, name, template_words(name), RARE) for name, label in names.items()]
     new = ["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"]
     plain, words, places, hits, keys, row, found = (free_name(docs, x) for x in ("plain", "words", "places", "hits", "keys", "row_no", "found"))
     docs = docs.withColumn(plain, plain_words(F.col(text_col))).drop(text_col, *new)
 
-    # Words of most templates tell them apart least: they are never the rare ones.
+    # Words of most licences tell them apart least: they are never the rare ones.
     spread = defaultdict(set)
-    for label, (_, notice) in templates.items():
-        for word in template_words(notice):
+    for label, _, own, _ in known:
+        for word in own:
             spread[word].add(label)
-    telling = sorted(w for w, of in spread.items() if 2 * len(of) <= len(templates))
+    telling = sorted(w for w, of in spread.items() if 2 * len(of) <= len({label for label, *_ in known}))
 
     has = lambda phrase: F.contains(F.col(plain), F.lit(f" {phrase} "))
     size = F.octet_length(plain) - F.octet_length(F.replace(F.col(plain), F.lit(" "), F.lit(""))) - 1
@@ -94,23 +107,22 @@ def scan_licences(docs: DataFrame, text_col: str = "text", phrases: dict[str, st
     base = F.flatten(F.array(none, *(labelled(*x) for x in phrases.items())))
     numbered = F.transform(F.col(words), lambda w, i: F.when(w.isin(telling), F.struct(w.alias("word"), i.alias("at"))))
     docs = docs.withColumn("n_words", F.when(F.trim(plain) == "", 0).otherwise(size).cast("long")).withColumn(words, listed)
-    docs = docs.withColumns({places: base, keys: F.array_compact(F.array(*(F.when(has(key), label) for label, (key, _) in templates.items())))})
+    docs = docs.withColumns({places: base, keys: F.array_compact(F.array(*(F.when(has(key), n) for n, (_, key, _, _) in enumerate(known))))})
     # Without a key phrase there is nothing that positions could prove.
     docs = docs.withColumn(hits, F.when(F.size(keys) > 0, F.array_compact(numbered))).drop(plain, words)
     docs = saved(docs.withColumn(row, F.monotonically_increasing_id()))
 
     df = dict(docs.select(F.explode(F.array_distinct(F.col(f"{hits}.word"))).alias("word")).groupBy("word").count().collect())  # at most the words of the templates
     postings = []
-    for label, (_, notice) in templates.items():
-        own = template_words(notice)
+    for n, (label, _, own, agree) in enumerate(known):
         rare = sorted(set(own) & set(telling), key=lambda w: (df.get(w, 0), w))[:RARE]
-        postings += [(label, w, i, len(rare)) for i, w in enumerate(own) if w in rare]
-    index = docs.sparkSession.createDataFrame(postings, "label string, word string, template_at int, rare int")
+        postings += [(n, label, w, i, len(rare), min(agree, len(rare))) for i, w in enumerate(own) if w in rare]
+    index = docs.sparkSession.createDataFrame(postings, "template int, label string, word string, template_at int, rare int, needed int")
     seen = docs.select(row, keys, F.explode(hits).alias("hit")).select(row, keys, "hit.word", "hit.at")
-    lined_up = (seen.join(F.broadcast(index), "word").where(F.array_contains(F.col(keys), F.col("label")))
-                .groupBy(row, "label", (F.col("at") - F.col("template_at")).alias("shift"))
-                .agg((F.count_distinct("word") / F.first("rare")).alias("share"), F.count_distinct("word").alias("n"), F.first("rare").alias("rare")))
-    proven = (lined_up.where(F.col("n") >= F.least(F.lit(AGREE), F.col("rare"))).groupBy(row)
+    lined_up = (seen.join(F.broadcast(index), "word").where(F.array_contains(F.col(keys), F.col("template")))
+                .groupBy(row, "template", "label", "needed", (F.col("at") - F.col("template_at")).alias("shift"))
+                .agg((F.count_distinct("word") / F.first("rare")).alias("share"), F.count_distinct("word").alias("n")))
+    proven = (lined_up.where(F.col("n") >= F.col("needed")).groupBy(row)
               .agg(F.collect_set("label").alias(found), F.max("share").alias("score")))  # a set of the templates' labels
     labels = F.array_sort(F.array_distinct(F.col(f"{places}.label")))
     return (docs.join(proven, row, "left").withColumns({

@@ -156,6 +156,13 @@ def test_licence_notices_are_found_by_position(spark):
     assert rows[0].score == 1 and 0.5 <= rows[1].score <= 1 and rows[2].score == 0
 
 
+def test_a_short_line_that_names_a_licence_is_enough(spark):
+    texts = {"This work is licensed under the GNU General Public License version 3.": "gpl", "Code: BSD License": "bsd", "terms: Mozilla Public License, v. 2.0": "mpl-2", "Mozilla Public License 1.1": "",
+             "released under CC BY-SA 4.0 or the GNU GPL": "cc-by-sa,gpl", "the general public has a license for a gnu": ""}
+    rows = licences.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.labels, r.score, r.base_labels) for r in rows} == {i: (x, float(x != ""), "") for i, x in enumerate(texts.values())}
+
+
 def test_rules_and_host_reputation(spark):
     urls = [(f"http://bad.shop.com/{i}", True) for i in range(40)] + [(f"http://good.org/{i}", False) for i in range(60)]
     urls += [("HTTP://A.Example.NET/en/x?y", None), ("http://x.net/", None), ("http://x.net", None), ("http://bad.shop.com/new", None), ("http://other.org/", None), ("no url", None), (None, None)]
