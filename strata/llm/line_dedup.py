@@ -1,9 +1,8 @@
-"""Removal of passages of several lines that a corpus has more than once.
+"""Removal of passages of lines that a corpus has more than once.
 
-Each text is cut into chunks of lines. Whether a chunk ends after a line depends on a hash
-that rolls over the last two lines, so two texts with a common passage are cut alike inside
-it, wherever it begins. A line as long as a passage is a chunk of its own. Chunks found
-before are removed; the first one in the order of the ids stays.
+From every line on, and up to every line, the shortest passage with enough words is taken.
+A longer passage that two texts share is made up of such short ones, whatever stands around
+it, so comparing their digests finds all of it. The first one in the order of the ids stays.
 """
 
 from __future__ import annotations
@@ -11,63 +10,67 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.columns import free_name, let, saved
+from strata.llm.columns import free_name, let, one_space, saved
 from strata.llm.membership import bit_of, bitmap, with_membership
 
 
-def _blanks(text: Column) -> Column:
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "), F.lit("")))
+def _lines(text: Column) -> Column:
+    return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
-def chunk_lines(text: Column, one_in: int, long_line: int) -> Column:
-    r"""The text as an array of chunks of lines (texts that ``\n`` would join again). One
-    line in ``one_in`` ends a chunk, as the hash has it; lines with ``long_line`` spaces or
-    more stand alone."""
-    def ends(lines: Column, hashes: Column) -> Column:
-        last = F.size(lines)
-        rolled = lambda i: F.pmod(F.xxhash64(F.get(hashes, i - 2), F.get(hashes, i - 1)), F.lit(one_in))
-        alone = lambda i: F.get(hashes, i - 1).isNull() | F.get(hashes, i).isNull()
-        return F.filter(F.sequence(F.lit(1), last), lambda i: (i == last) | alone(i) | (rolled(i) == 0))
+def _words(line: Column) -> Column:
+    return let(F.trim(one_space(line)), lambda x: F.when(x == "", 0).otherwise(F.octet_length(x) - F.octet_length(F.replace(x, F.lit(" "), F.lit(""))) + 1))
 
-    def chunks(lines: Column, ends: Column) -> Column:
-        begin = lambda k: F.coalesce(F.get(ends, k - 1), F.lit(0))
-        return F.transform(ends, lambda end, k: F.array_join(F.slice(lines, begin(k) + 1, end - begin(k)), "\n"))
 
-    return let(F.split(F.coalesce(text, F.lit("")), "\n"), lambda lines:
-               let(let(F.transform(lines, lambda line: F.when(_blanks(line) < long_line, F.xxhash64(line))), lambda hashes: ends(lines, hashes)), lambda at: chunks(lines, at)))
+def short_passages(text: Column, over: int) -> Column:
+    """The passages of more than ``over`` words that have no more without their last line, or
+    without their first: an array of (at, to, digest) with the numbers of these lines, from 0.
 
+    Lines without words are passed over. The digest is the SHA-256 of those of the lines.
+    """
+    def reach(sizes: Column) -> Column:
+        """How many of the sizes make more than ``over``; null if all do not."""
+        step = lambda s, n: F.when(s["words"] > over, s).otherwise(F.struct((s["words"] + n).alias("words"), (s["lines"] + 1).alias("lines")))
+        return F.aggregate(sizes, F.struct(F.lit(0).alias("words"), F.lit(0).alias("lines")), step, lambda s: F.when(s["words"] > over, s["lines"]))
+
+    def passages(at: Column, sizes: Column, digests: Column, ahead: Column) -> Column:
+        passage = lambda i, n: F.when(n.isNotNull(), F.struct(F.get(at, i).alias("at"), F.get(at, i + n - 1).alias("to"), F.unhex(F.sha2(F.array_join(F.slice(digests, i + 1, n), ""), 256)).alias("digest")))
+        back = lambda i: reach(F.reverse(F.slice(sizes, F.greatest(i - over, F.lit(0)) + 1, F.least(i, F.lit(over)) + 1)))
+        # Most passages are the shortest from both sides; they are taken once.
+        ending = F.transform(sizes, lambda _, i: let(back(i), lambda n: F.when(F.get(ahead, i - n + 1) != n, passage(i - n + 1, n))))
+        return F.array_compact(F.concat(F.transform(ahead, lambda n, i: passage(i, n)), ending))
+
+    lines = F.transform(_lines(text), lambda line, i: F.struct(i.alias("at"), _words(line).alias("words"), F.sha2(line, 256).alias("digest")))
+    return let(F.filter(lines, lambda x: x["words"] > 0), lambda x: let(x["at"], lambda at: let(x["words"], lambda sizes: let(x["digest"], lambda digests:
+               let(F.transform(sizes, lambda _, i: reach(F.slice(sizes, i + 1, F.lit(over + 1)))), lambda ahead: passages(at, sizes, digests, ahead))))))
 
-def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", one_in: int = 3, least_chars: int = 60, long_line: int = 50) -> DataFrame:
-    """``docs`` with repeated chunks taken out of the text, and with n_removed (long), the
-    number of chunks removed.
 
-    Chunks of two lines or more count if they have ``least_chars`` characters, and single
-    lines if they have ``long_line`` spaces, so more words than that. Of equal chunks, the first of the smallest id stays, null ids last. Chunks are equal if their
-    bytes are. Rows that repeat an id and its text are treated alike. Null texts stay null;
-    a text may become empty. An empty table gives an empty result.
+def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", over: int = 50) -> DataFrame:
+    """``docs`` without the repeated passages of more than ``over`` words, and with n_removed
+    (long), the number of lines removed.
+
+    Passages are whole lines. Of equal ones, the first of the smallest id stays, null ids
+    last. Rows that repeat an id and its text are treated alike. Null texts stay null; a text
+    may become empty. An empty table gives an empty result.
     """
     docs = docs.drop("n_removed")
-    chunks, shared, own, gone = (free_name(docs, x) for x in ("line_chunks", "has_shared", "own_id", "gone_chunks"))
-    counts = lambda c: (F.contains(c, F.lit("\n")) & (F.length(c) >= least_chars)) | (_blanks(c) >= long_line)
-    docs = docs.withColumn(chunks, chunk_lines(F.col(text_col), one_in, long_line))
-
-    # Chunks that are alone need no comparison; a bitmap of the hashes met twice tells them.
-    keys = docs.select(F.explode(F.filter(chunks, counts)).alias("chunk")).select(bit_of(F.col("chunk")).alias("bit"))
-    crowded = saved(bitmap(keys.groupBy("bit").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bit")))
-    places = docs.select(F.struct(F.col(id_col).isNull().alias("none"), F.col(id_col).alias("id")).alias("doc"), F.posexplode(chunks).alias("at", "chunk")).where(counts(F.col("chunk")))
-    places = with_membership(places, crowded, bit_of(F.col("chunk")), "perhaps").where("perhaps").drop("perhaps")
-    places = saved(places.withColumns({"hash": F.xxhash64("chunk"), "first": F.struct("doc", "at")}))
-    # Grouping by the chunk itself compares its bytes.
-    repeated = saved(places.groupBy("hash", "chunk").agg(F.min("first").alias("stays"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
-    removed = saved(places.join(repeated, ["hash", "chunk"]).where("first != stays").groupBy("doc").agg(F.collect_set("at").alias(gone)))
+    shared, own, gone = (free_name(docs, x) for x in ("has_shared", "own_key", "gone_lines"))
+    key = F.struct(F.col(id_col).isNull().alias("none"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+
+    places = saved(docs.select(key.alias("doc"), F.explode(short_passages(F.col(text_col), over)).alias("passage")).select("doc", "passage.*"))
+    repeated = saved(places.groupBy("digest").agg(F.min(F.struct("doc", "at", "to")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
+    # A passage may overlap the first one like it, which stays whole.
+    begin = F.when(F.col("doc") == F.col("first.doc"), F.greatest("at", F.col("first.to") + 1)).otherwise(F.col("at"))
+    spans = places.join(repeated, "digest").select("doc", begin.alias("at"), "to").where("at <= to")
+    removed = saved(spans.groupBy("doc").agg(F.collect_set(F.struct("at", "to")).alias("spans"))  # of one text
+                    .select("doc", F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s["at"], s["to"])))).alias(gone)))
 
     # Only texts that lose something are moved.
-    key = F.struct(F.col(id_col).isNull().alias("none"), F.col(id_col).alias("id"))
-    docs = with_membership(docs.withColumn(own, key), saved(bitmap(removed.select(bit_of(F.col("doc.id")).alias("bit")))), bit_of(F.col(id_col)), shared)
+    docs = with_membership(docs, saved(bitmap(removed.select(bit_of(F.col("doc.id")).alias("bit")))), bit_of(F.col(id_col)), shared)
     whole = docs.where(~F.col(shared)).withColumn("n_removed", F.lit(0).cast("long"))
-    cut = docs.where(shared).join(removed.withColumnRenamed("doc", own), own, "left")
-    left = F.filter(chunks, lambda c, i: ~F.array_contains(F.col(gone), i))
-    cut = (cut.withColumn(text_col, F.when(F.col(gone).isNull(), F.col(text_col)).otherwise(F.array_join(left, "\n")))
+    cut = docs.where(shared).withColumn(own, key).join(removed.withColumnRenamed("doc", own), own, "left")
+    left = let(_lines(F.col(text_col)), lambda lines: F.array_join(F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(gone)), lambda i: F.get(lines, i)), "\n"))
+    cut = (cut.withColumn(text_col, F.when(F.col(gone).isNull(), F.col(text_col)).otherwise(left))
            .withColumn("n_removed", F.coalesce(F.size(gone), F.lit(0)).cast("long")))
-    names = [*(c for c in docs.columns if c not in (chunks, own, shared)), "n_removed"]
+    names = [*(c for c in docs.columns if c != shared), "n_removed"]
     return whole.select(*(f"`{c}`" for c in names)).unionByName(cut.select(*(f"`{c}`" for c in names)))

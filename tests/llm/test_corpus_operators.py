@@ -188,3 +188,17 @@ def test_a_repeated_line_as_long_as_a_passage_goes(spark):
     texts = [f"{long}\none", f"two\n{long}\nthree", long, f"{short}\nfour", f"{short}\nfive", f"{long} more\nsix"]
     left = {r.doc_id: r.text for r in drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
     assert left == {0: texts[0], 1: "two\nthree", 2: "", 3: texts[3], 4: texts[4], 5: texts[5]}
+
+
+def test_all_of_a_shared_passage_goes_however_short_its_lines(spark):
+    rng = random.Random(4)
+    line = lambda n: " ".join(f"w{rng.randrange(9999)}" for _ in range(n))
+    passages = [[line(n) for n in sizes] for sizes in ((26, 25), (30, 10, 30, 5), (20, 20, 0, 11), (9,) * 6, (3,) * 17, (12,) * 20, (25, 25), (10,) * 5)]
+    texts = ["\n".join([line(8), *p, line(7)]) for p in passages]
+    again = [[line(5), line(4), *p, line(3)] for p in passages]
+    chant = "\n".join(["la " * 11 + "la"] * 20)
+    texts += ["\n".join(x) for x in again] + [chant]
+    left = {r.doc_id: (r.text, r.n_removed) for r in drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    cut = ["\n".join(x if len(" ".join(p).split()) <= 50 else [*x[:2], x[-1]]) for x, p in zip(again, passages, strict=True)]
+    assert [left[i][0] for i in range(len(texts))] == [*texts[:len(passages)], *cut, "\n".join(chant.split("\n")[:5])]
+    assert left[len(passages)][1] == 2 and left[len(texts) - 1][1] == 15
