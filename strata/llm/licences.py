@@ -85,7 +85,7 @@ def scan_licences(docs: DataFrame, text_col: str = "text", phrases: dict[str, st
     known = [(label, key, template_words(notice), AGREE) for label, (key, notice) in templates.items()]
     known += [(label, name, template_words(name), RARE) for name, label in names.items()]
     new = ["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"]
-    plain, words, places, hits, keys, row, found = (free_name(docs, x) for x in ("plain", "words", "places", "hits", "keys", "row_no", "found"))
+    plain, words, places, hits, keys, row, found, held = (free_name(docs, x) for x in ("plain", "words", "places", "hits", "keys", "row_no", "found", "held"))
     docs = docs.withColumn(plain, plain_words(F.col(text_col))).drop(text_col, *new)
 
     # Words of most licences tell them apart least: they are never the rare ones.
@@ -109,13 +109,13 @@ def scan_licences(docs: DataFrame, text_col: str = "text", phrases: dict[str, st
     docs = docs.withColumn("n_words", F.when(F.trim(plain) == "", 0).otherwise(size).cast("long")).withColumn(words, listed)
     docs = docs.withColumns({places: base, keys: F.array_compact(F.array(*(F.when(has(key), n) for n, (_, key, _, _) in enumerate(known))))})
     # Without a key phrase there is nothing that positions could prove.
-    docs = docs.withColumn(hits, F.when(F.size(keys) > 0, F.array_compact(numbered))).drop(plain, words)
+    docs = docs.withColumns({hits: F.when(F.size(keys) > 0, F.array_compact(numbered)), held: F.array_intersect(F.col(words), F.array(*map(F.lit, telling)).cast("array<string>"))}).drop(plain, words)
     docs = saved(docs.withColumn(row, F.monotonically_increasing_id()))
 
-    df = dict(docs.select(F.explode(F.array_distinct(F.col(f"{hits}.word"))).alias("word")).groupBy("word").count().collect())  # at most the words of the templates
-    postings = []
+    df = dict(docs.select(F.explode(held).alias("word")).groupBy("word").count().collect())  # at most the words of the templates
+    docs, postings = docs.drop(held), []
     for n, (label, _, own, agree) in enumerate(known):
-        rare = sorted(set(own) & set(telling), key=lambda w: (df.get(w, 0), w))[:RARE]
+        rare = sorted(set(own) & set(df), key=lambda w: (df[w], w))[:RARE]  # a word that no text has would only keep out one that tells
         postings += [(n, label, w, i, len(rare), min(agree, len(rare))) for i, w in enumerate(own) if w in rare]
     index = docs.sparkSession.createDataFrame(postings, "template int, label string, word string, template_at int, rare int, needed int")
     seen = docs.select(row, keys, F.explode(hits).alias("hit")).select(row, keys, "hit.word", "hit.at")

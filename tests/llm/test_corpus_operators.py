@@ -163,6 +163,14 @@ def test_a_short_line_that_names_a_licence_is_enough(spark):
     assert {r.doc_id: (r.labels, r.score, r.base_labels) for r in rows} == {i: (x, float(x != ""), "") for i, x in enumerate(texts.values())}
 
 
+@pytest.mark.parametrize("others", [[], ["associated deal documentation files in restriction without any"] * 3])
+def test_rare_words_are_those_of_all_texts(spark, others):
+    notice = licences.TEMPLATES["mit"][1]
+    texts = [notice[:notice.index(" and associated")], *others]  # the notice is never quoted whole
+    rows = licences.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.labels for r in rows} == {i: "" if i else "mit" for i in range(len(texts))}
+
+
 def test_rules_and_host_reputation(spark):
     urls = [(f"http://bad.shop.com/{i}", True) for i in range(40)] + [(f"http://good.org/{i}", False) for i in range(60)]
     urls += [("HTTP://A.Example.NET/en/x?y", None), ("http://x.net/", None), ("http://x.net", None), ("http://bad.shop.com/new", None), ("http://other.org/", None), ("no url", None), (None, None)]
