@@ -14,13 +14,16 @@ from pyspark.sql.types import StringType
 from strata.llm import pieces, warc
 from strata.llm.columns import one_space, word_count, work_folder
 from strata.llm.exact_dedup import mark_copies
+from strata.llm.language import identify, learn_profiles
 from strata.llm.licences import scan_licences
 from strata.llm.line_dedup import drop_repeated_lines
 from strata.llm.mixing import mix_sources
 from strata.llm.near_dedup import near_duplicates
 from strata.llm.quality import judge
+from strata.llm.resampling import resample
 from strata.llm.sharding import shard_rows
 from strata.llm.url_filter import filter_urls
+from strata.llm.whitening import finite, whiten
 from strata.session import read_table
 
 
@@ -113,3 +116,30 @@ def cut_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     one has: its size in words and its digest."""
     left = drop_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
     return left.select("doc_id", "n_removed", word_count(F.col("text")).alias("n_words"), F.sha2("text", 256).alias("text_sha256"))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first four whitened components of every embedding, rounded to steps of 1/256
+    beforehand, and how far each lies from the mean, as an exact whole number."""
+    vectors = read_table(spark, folder, "embeddings").where(finite(F.col("embedding")))
+    vectors = vectors.select("vec_id", F.transform("embedding", lambda c: F.floor(256 * c.cast("double"))).alias("x"))
+    found, fit = whiten(vectors, "x", 4)
+    shape = "vec_id", F.col("place") + 1, F.lit(fit.n if fit else 0).cast("long"), "deviation", "whitened", "explained", F.lit(fit.identity_error if fit else 0.0)
+    sums, shares = (F.lit(x).cast(f"array<{kind}>") for x, kind in ((fit.sums if fit else [], "long"), (fit.shares if fit else [], "double")))
+    away = lambda x, s: F.try_subtract(F.try_multiply(x, F.lit(fit.n if fit else 0).cast("long")), s)  # null where a long can't hold it
+    deviation = F.aggregate(F.zip_with("x", sums, away), F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    found = found.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened")).withColumn("explained", F.get(shares, F.col("place")))
+    return found.select(*shape).toDF("vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error")
+
+
+def draw_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words are spread as in the benchmark."""
+    target = read_table(spark, folder, "benchmark").select("text")
+    return resample(read_table(spark, folder, "documents").select("doc_id", "text"), target, share=(10, 100), seed=2024)
+
+
+def name_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from two thirds of those that name theirs; the
+    others are held out, to measure how often it is right."""
+    docs = read_table(spark, folder, "documents").withColumn("held_out", F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 3 == 1)
+    return identify(docs.select("doc_id", "held_out", "text"), learn_profiles(docs.where("NOT held_out")))
