@@ -7,8 +7,9 @@ executors never repeats an earlier one. Run it with ``run(spark, folder)``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from strata.llm.columns import work_folder
+from strata.llm.columns import free_name, work_folder
 from strata.llm.exact_dedup import drop_copies
 from strata.llm.jobs import tokenizer_model
 from strata.llm.mixing import take_copies
@@ -20,7 +21,9 @@ from strata.session import read_table
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that no quality rule rejects."""
-    return judge(docs, with_text=True).where("kept").select(*docs.columns)
+    others = [c for c in docs.columns if c != "text"]  # by themselves, as the measures have names of their own
+    judged = judge(docs.select("text", F.struct(*(f"`{c}`" for c in others)).alias("others")), with_text=True)
+    return judged.where("kept").select(*("text" if c == "text" else F.col(f"others.`{c}`") for c in docs.columns))
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,8 +42,9 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with the SentencePiece ids of their text in its place."""
-    return encode(docs, tokenizer_model())
+    """Documents with the SentencePiece ids of their text in its place, in the column ``ids``
+    (``_ids`` if they have one of that name)."""
+    return encode(docs, tokenizer_model(), ids_col=free_name(docs, "ids"))
 
 
 STAGES = [("quality rules", keep_good), ("exact duplicates", keep_first_copies), ("near duplicates", keep_one_of_near_copies),

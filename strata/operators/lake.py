@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from strata.functions.time import month_of
+from strata.operators.grouping import with_group_values
 
 
 def complete_snapshots(runs: DataFrame) -> DataFrame:
@@ -97,12 +98,9 @@ def storage_by_month(objects: DataFrame) -> DataFrame:
     """Raw-zone growth per source and month of landing, with the bytes that repeat
     a content already landed in an earlier snapshot of the source.
 
-    The first snapshot of each (source, sha256) comes from an aggregation combined
-    map-side; joining it back is left to adaptive execution, which splits a content
-    that recurs in most snapshots (skew join) instead of sending it to one task.
+    A content that recurs in most snapshots is spread over many tasks.
     """
-    first = objects.groupBy("source", "sha256").agg(F.min("snapshot_id").alias("_first"))
-    tagged = objects.join(first, ["source", "sha256"])
+    tagged = with_group_values(objects, ["source", "sha256"], F.min("snapshot_id").alias("_first"))
     redundant = F.when(F.col("snapshot_id") > F.col("_first"), F.col("size_bytes")).otherwise(F.lit(0))
     return (tagged.groupBy("source", month_of("landed_ts").alias("month"))
             .agg(F.count(F.lit(1)).alias("n_objects"),
