@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.columns import saved
+from strata.operators.grouping import with_group_values
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -20,10 +21,9 @@ def components(links: DataFrame) -> DataFrame:
     before = None
     while True:
         both = links.union(links.select("b", "a"))
-        lowest = both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
-        large = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        lowest = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(lowest, "a").select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("l"))
+        lowest = with_group_values(both, ["a"], F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
+        large = saved(lowest.where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")))
+        small = with_group_values(large, ["a"], F.min("b").alias("low")).select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("l"))
         links = saved(small.select("l.a", "l.b").where("a != b").distinct())
         now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.columns import free_name, one_space, saved
-from strata.llm.membership import bit_of, bitmap, with_membership
+from strata.llm.membership import hash_of, with_membership
 
 #: Characters of the beginning that the second step compares.
 PREFIX = 256
@@ -27,16 +27,16 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     are replaced. An empty table gives an empty result.
     """
     docs = docs.drop("keep_id", "group_size", "kept")
-    text, bit, shared, key, first_row, row = (free_name(docs, x) for x in ("plain_text", "first_bit", "is_shared", "text_key", "first_row", "row_no"))
+    text, shared, key, first_row, row = (free_name(docs, x) for x in ("plain_text", "is_shared", "text_key", "first_row", "row_no"))
     docs = docs.withColumn(text, one_space(F.col(text_col)))
     if text_col != id_col:
         docs = docs.drop(text_col)
     # Texts that are alone in their length are alone in length and beginning too, so one
     # grouping makes both steps.
-    first = bit_of(F.length(text), F.substring(text, 1, PREFIX))
-    crowded = docs.groupBy(first.alias(bit)).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(bit)
-    rows = with_membership(docs, saved(bitmap(crowded)), first, shared)
-    # A text that is alone needs no hash of its content: its bit is a key that no other row has.
+    first = hash_of(F.length(text), F.substring(text, 1, PREFIX))
+    crowded = docs.groupBy(first.alias("first")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("first")
+    rows = with_membership(docs, first, crowded, shared)
+    # A text that is alone needs no hash of its content: length and beginning make a key that no other row has.
     rows = rows.withColumn(key, F.when(F.col(shared), F.sha2(F.col(text), 256)).otherwise(first.cast("string"))).drop(text, shared)
     rows = saved(rows.withColumn(row, F.monotonically_increasing_id()))
     order = F.struct(F.col(id_col).isNull().alias("none"), F.col(id_col).alias("id"), F.col(row).alias("row"))
@@ -52,7 +52,7 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     docs = docs.withColumn(text_hash, F.xxhash64(one_space(F.col(text_col))))
     marks = mark_copies(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(text_hash).alias("hash")), "id", "text")
     known = saved(marks.groupBy("id", "hash").agg(F.count_if("kept").alias(stay), F.count(F.lit(1)).alias(total)).where(f"{stay} < {total}").drop(total))
-    rows = with_membership(docs, saved(bitmap(known.select(bit_of(F.col("id"), F.col("hash")).alias("bit")))), bit_of(F.col(id_col), F.col(text_hash)), perhaps)
+    rows = with_membership(docs, hash_of(F.col(id_col), F.col(text_hash)), known.select(hash_of(F.col("id"), F.col("hash"))), perhaps)
     known = known.withColumnsRenamed({"id": "known_id", "hash": "known_hash"})
     found = rows.where(perhaps).join(known, F.col(id_col).eqNullSafe(F.col("known_id")) & (F.col(text_hash) == F.col("known_hash")), "left").drop("known_id", "known_hash")
     once = found.where(F.col(stay) > 0).dropDuplicates([id_col, text_hash])  # rows that repeat a kept id and its text

@@ -64,11 +64,12 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """All pages written to WARC archives and read back: the digest and kind of each capture."""
     path = work_folder(spark, "archives")
     warc.write_archives(read_table(spark, folder, "pages"), path)
-    found = warc.captures(warc.read_records(spark, path).withColumn("payload", F.when(F.col("kind") == "metadata", F.col("payload"))))
+    found = warc.captures(warc.read_records(spark, path))
     field = lambda name: F.regexp_extract(F.col("metadata")[0], rf"(?m)^{name}: (-?\d+)\r?$", 1)
     return found.select(F.nullif(field("page-id"), F.lit("")).cast("long").alias("page_id"), F.col("response.payload_bytes").alias("payload_bytes"),
                         F.col("response.digest").alias("payload_digest"), F.col("response.kind").alias("record_type"),
-                        F.nullif(field("refers-to-page"), F.lit("")).cast("long").alias("refers_to"), "url")
+                        F.nullif(field("refers-to-page"), F.lit("")).cast("long").alias("refers_to"), "url",
+                        F.substring_index(F.col("requests")[0], "\r\n", 1).alias("request"), F.length("response.payload").alias("held_bytes"))
 
 
 @F.pandas_udf(StringType())

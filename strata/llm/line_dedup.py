@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.columns import free_name, let, one_space, saved
-from strata.llm.membership import bit_of, bitmap, with_membership
+from strata.llm.membership import hash_of, with_membership
 
 
 def _lines(text: Column) -> Column:
@@ -66,7 +66,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                     .select("doc", F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s["at"], s["to"])))).alias(gone)))
 
     # Only texts that lose something are moved.
-    docs = with_membership(docs, saved(bitmap(removed.select(bit_of(F.col("doc.id")).alias("bit")))), bit_of(F.col(id_col)), shared)
+    docs = with_membership(docs, hash_of(F.col(id_col)), removed.select(hash_of(F.col("doc.id"))), shared)
     whole = docs.where(~F.col(shared)).withColumn("n_removed", F.lit(0).cast("long"))
     cut = docs.where(shared).withColumn(own, key).join(removed.withColumnRenamed("doc", own), own, "left")
     left = let(_lines(F.col(text_col)), lambda lines: F.array_join(F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(gone)), lambda i: F.get(lines, i)), "\n"))

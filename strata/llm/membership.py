@@ -1,8 +1,7 @@
-"""A fixed-size test for "is this key in that table?", used to spare rows a shuffle.
+"""A compact test for "is this key in that table?", used to spare rows a shuffle.
 
-The keys of a table are hashed to the bits of a bitmap, whose rows (64 bits each) can
-be broadcast whatever the size of the table. A set bit says "perhaps", a clear bit says
-"no", so only the rows that may match go on to the exact join.
+The keys of a table set bits in a bitmap, as many as its size asks for. A set bit says
+"perhaps", a clear bit says "no", so only the rows that may match go on to the exact join.
 """
 
 from __future__ import annotations
@@ -12,29 +11,41 @@ from pyspark.sql import functions as F
 
 from strata.llm.columns import free_name, saved
 
-#: 2**24 bits make 262,144 rows of two longs at most: a few MB.
-BITS = 2**24
+#: Bits for each key: of the rows that are not among the keys, one in 16 passes at most.
+BITS_PER_KEY = 16
+#: The largest bitmap, 128 MB for each executor. With over 67 million keys, more rows pass.
+MOST_BITS = 2**30
+#: The bitmap is sent in parts of so many words of 64 bits.
+PART = 1024
 
 
-def bit_of(*keys: Column) -> Column:
-    """The bit (0 to BITS-1) of a key; nulls count as values."""
-    return F.pmod(F.xxhash64(*keys, *(k.isNull() for k in keys)), F.lit(BITS))
+def hash_of(*keys: Column) -> Column:
+    """The hash by which keys are looked up; nulls count as values."""
+    return F.xxhash64(*keys, *(k.isNull() for k in keys))
 
 
-def bitmap(bits: DataFrame) -> DataFrame:
-    """The rows (word, mask) of the bitmap in which the bits of the first column are set."""
-    bit = F.col(bits.columns[0])
-    one = F.expr(f"shiftleft(1L, cast(`{bits.columns[0]}` % 64 AS INT))")
-    return bits.where(bit.isNotNull()).groupBy(F.floor(bit / 64).cast("long").alias("word")).agg(F.bit_or(one).alias("mask"))
+def _bitmap(hashes: DataFrame, bits: int) -> DataFrame:
+    """(part, masks) for all parts of a bitmap with the bits of ``hashes`` (hash) set."""
+    bit = F.pmod("hash", F.lit(bits))
+    words = hashes.groupBy(F.shiftright(bit, 6).alias("word")).agg(F.expr(f"bit_or(shiftleft(1L, cast(pmod(hash, {bits}L) % 64 AS INT)))").alias("mask"))
+    every = hashes.sparkSession.range(bits // 64).withColumnRenamed("id", "word").join(words, "word", "left")
+    return (every.groupBy(F.floor(F.col("word") / PART).alias("part"))
+            .agg(F.sort_array(F.collect_list(F.struct("word", F.coalesce("mask", F.lit(0)).alias("mask")))).alias("words")).select("part", F.col("words.mask").alias("masks")))
 
 
-def with_membership(df: DataFrame, keys: DataFrame, bit: Column, name: str) -> DataFrame:
-    """``df`` with the boolean ``name``: false where ``bit`` is not set in the bitmap ``keys``."""
-    at, word, mask = (free_name(df, x) for x in ("bit_at", "bit_word", "bit_mask"))
-    keys = keys.select(F.col("word").alias(word), F.col("mask").alias(mask))
-    df = df.withColumn(at, bit).withColumn(word, F.floor(F.col(at) / 64).cast("long"))
-    held = F.expr(f"shiftright(`{mask}`, cast(`{at}` % 64 AS INT)) & 1") == 1
-    return df.join(F.broadcast(keys), word, "left").withColumn(name, F.coalesce(held, F.lit(False))).drop(at, word, mask)
+def with_membership(df: DataFrame, key: Column, keys: DataFrame, name: str) -> DataFrame:
+    """``df`` with the boolean ``name``, which is true wherever the hash ``key`` is in the only
+    column of ``keys``, and false for nearly all other rows."""
+    hashes = saved(keys.toDF("hash"))
+    bits, wanted = 64 * PART, BITS_PER_KEY * hashes.count()
+    while bits < min(MOST_BITS, wanted):
+        bits *= 2
+    at, part, masks = (free_name(df, x) for x in ("bit_at", "bit_part", "bit_masks"))
+    bitmap = saved(_bitmap(hashes, bits)).toDF(part, masks)
+    df = df.withColumn(at, F.pmod(key, F.lit(bits)))
+    word = F.get(F.col(masks), (F.shiftright(at, 6) % PART).cast("int"))
+    held = F.call_function("shiftright", word, (F.col(at) % 64).cast("int")).bitwiseAND(1) == 1
+    return df.join(F.broadcast(bitmap), F.floor(F.col(at) / (64 * PART)) == F.col(part)).withColumn(name, held).drop(at, part, masks)
 
 
 def without(docs: DataFrame, gone: DataFrame, id_col: str) -> DataFrame:
@@ -42,5 +53,5 @@ def without(docs: DataFrame, gone: DataFrame, id_col: str) -> DataFrame:
     them stay where they are; null ids always stay."""
     perhaps = free_name(docs, "perhaps_gone")
     gone = saved(gone.toDF(id_col).where(F.col(id_col).isNotNull()))
-    docs = with_membership(docs, saved(bitmap(gone.select(bit_of(F.col(id_col)).alias("bit")))), bit_of(F.col(id_col)), perhaps)
+    docs = with_membership(docs, hash_of(F.col(id_col)), gone.select(hash_of(F.col(id_col))), perhaps)
     return docs.where(~F.col(perhaps)).unionByName(docs.where(perhaps).join(gone, id_col, "left_anti")).drop(perhaps)

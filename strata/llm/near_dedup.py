@@ -1,10 +1,10 @@
 """Near-duplicate documents by weighted MinHash sketches and exact checks.
 
-A document is the set of its runs of five words; the weight of a run grows with the
-logarithm of its count. DartMinHash throws darts at the plane of (run, weight): where
+A document is the set of its runs of five words, all of the same weight, as in the
+similarity that decides about links. DartMinHash throws darts at the plane of (run, weight): where
 they land and when they arrive follow from hashes, so equal regions of two documents are
 hit by the same darts. Every dart belongs to one coordinate of the sketch, which keeps
-its earliest. Two coordinates agree with the probability of the weighted similarity.
+its earliest. Two coordinates agree with the probability of the similarity.
 
 Documents that agree on all coordinates of a band meet in a bucket. There, each one is
 compared with the most central document only, so a bucket of thousands does not make
@@ -23,12 +23,15 @@ from pyspark.sql import functions as F
 
 from strata.llm.columns import free_name, saved
 from strata.llm.components import components
-from strata.llm.membership import BITS, bit_of, bitmap, with_membership, without
+from strata.llm.membership import hash_of, with_membership, without
 from strata.llm.words import Texts, groups, mixed
+from strata.operators.grouping import with_group_values
 
 #: A pair of similarity 0.8 shares one of 20 bands of 4 with a probability of 0.99997.
 BANDS, WIDTH = 20, 4
 RUN = 5
+#: Runs are counted in so many cells, to tell rare ones from frequent ones.
+CELLS = 2**24
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -95,8 +98,8 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, part in groups(batch.column(1)):
             texts = Texts(part)
-            owner, keys, counts = runs(texts)
-            sketch = dart_sketch(owner, keys, 1 + np.log(counts), texts.n, BANDS * WIDTH)
+            owner, keys, _ = runs(texts)
+            sketch = dart_sketch(owner, keys, np.ones(len(keys)), texts.n, BANDS * WIDTH)
             bands = np.zeros((texts.n, BANDS), np.uint64)
             for k in range(WIDTH):
                 bands = mixed(bands * _STEP + sketch[:, k::WIDTH] + np.arange(BANDS, dtype=np.uint64))
@@ -135,19 +138,21 @@ def _linked(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
 
 
 def _rarest(common: np.ndarray, least: float):
-    """(id, class_id, runs) -> a row for each of the rarest runs of a set, as many as two
-    linked sets cannot both lack. ``common`` says which bits stand for frequent runs."""
+    """(id, class_id, runs) -> a row for each of the rarest runs of a set, as many as a linked
+    set cannot lack; ``short`` marks those that are enough if the other set is not smaller.
+    ``common`` says which cells hold frequent runs."""
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(batch.num_rows):
                 keys = batch.column(2)[at].values.to_numpy().view(np.uint64)
-                bits = (keys % np.uint64(BITS)).astype(np.int64)
+                bits = (keys % np.uint64(CELLS)).astype(np.int64)
                 keys = keys[np.lexsort((keys, common[bits >> 3] >> (bits & 7) & 1))]
                 n = len(keys)
                 m = n - int(np.ceil(least * n - 1e-9)) + 1
+                few = n - int(np.ceil(2 * least / (1 + least) * n - 1e-9)) + 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(m, batch.column(i)[at].as_py())) for i in (0, 1)] + [pa.array(keys[:m].view(np.int64)), pa.array(np.arange(m)), pa.array(np.full(m, n))],
-                    ["id", "class_id", "run", "place", "n"])
+                    [pa.array(np.full(m, batch.column(i)[at].as_py())) for i in (0, 1)] + [pa.array(keys[:m].view(np.int64)), pa.array(np.arange(m)), pa.array(np.full(m, n)), pa.array(np.arange(m) < few)],
+                    ["id", "class_id", "run", "place", "n", "short"])
 
     return prefixes
 
@@ -163,20 +168,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     nameless = docs.where(F.col(id_col).isNull()).select(F.lit(None).cast("long").alias(id_col), F.lit(None).cast("long").alias("class_id"), F.lit(True).alias("kept"))
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
     sketches = saved(docs.mapInArrow(_sketches, "id long, set_a long, set_b long, n long, bands array<long>"))
-    equal = sketches.groupBy("set_a", "set_b", "n").agg(F.min("id").alias("rep"))
-    members = saved(sketches.select("id", "set_a", "set_b", "n").join(equal, ["set_a", "set_b", "n"]).select("id", "rep"))
+    members = saved(with_group_values(sketches.select("id", "set_a", "set_b", "n"), ["set_a", "set_b", "n"], F.min("id").alias("rep")).select("id", "rep"))
 
     # Buckets that hold different texts, and the most central one of each.
     keys = sketches.join(members.where("id = rep").distinct(), "id").where("n > 0").select("id", "n", F.explode(F.array_distinct("bands")).alias("band")).distinct()
-    crowded = keys.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    keys = saved(keys.join(crowded, "band"))
+    keys = saved(with_group_values(keys, ["band"], F.count(F.lit(1)).alias("size"), where="size > 1"))
     central = keys.groupBy("id").agg(F.sum("size").alias("rank")).withColumn("rank", F.struct("rank", (-F.col("id")).alias("b")))
-    hubs = keys.join(central, "id").groupBy("band").agg(F.max("rank").alias("hub"))
+    hubs = saved(keys.join(central, "id").groupBy("band").agg(F.max("rank").alias("hub")))  # so that the next join can split a band
     best = keys.join(hubs, "band").groupBy("id").agg(F.max("hub").alias("hub"))
     pairs = best.select(F.col("id").alias("a"), (-F.col("hub.b")).alias("b")).where("a != b")
 
     active = saved(central.select("id"))
-    some = with_membership(docs, saved(bitmap(active.select(bit_of(F.col("id")).alias("bit")))), bit_of(F.col("id")), "perhaps")
+    some = with_membership(docs, hash_of(F.col("id")), active.select(hash_of(F.col("id"))), "perhaps")
     sets = some.where("perhaps").drop("perhaps").join(active, "id", "left_semi").dropDuplicates(["id"])
     sets = saved(sets.mapInArrow(_sets, "id long, runs array<long>"))
     links = saved(_linked(pairs, sets, least))
@@ -202,14 +205,14 @@ def _other_links(keys: DataFrame, links: DataFrame, sets: DataFrame, least: floa
     mixed_bands = keys.groupBy("band").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low != high")
     open_ids = saved(keys.join(mixed_bands, "band", "left_semi").select("id", "class_id").distinct())
     sets_open = saved(open_ids.join(sets, "id"))
-    bits = sets_open.select(F.explode("runs").alias("run")).groupBy(F.expr(f"(run & {BITS - 1})").alias("bit")).agg(F.count(F.lit(1)).alias("n"))
-    common = np.zeros(BITS // 8, np.uint8)
+    bits = sets_open.select(F.explode("runs").alias("run")).groupBy(F.expr(f"(run & {CELLS - 1})").alias("bit")).agg(F.count(F.lit(1)).alias("n"))
+    common = np.zeros(CELLS // 8, np.uint8)
     masks = bits.where("n > 4").groupBy(F.expr("bit div 8").alias("at")).agg(F.expr("bit_or(1 << cast(bit % 8 AS INT))").alias("mask"))
-    found = masks.toPandas()  # BITS / 8 rows at most, whatever the input
+    found = masks.toPandas()  # CELLS / 8 rows at most, whatever the input
     common[found["at"].to_numpy(np.int64)] = found["mask"].to_numpy(np.uint8)
-    rare = saved(sets_open.select("id", "class_id", "runs").mapInArrow(_rarest(common, least), "id long, class_id long, run long, place long, n long"))
-    a, b = rare.alias("a"), rare.alias("b")
+    rare = saved(sets_open.select("id", "class_id", "runs").mapInArrow(_rarest(common, least), "id long, class_id long, run long, place long, n long, short boolean"))
+    a, b = rare.where("short").alias("a"), rare.alias("b")
     needed = (F.col("a.n") + F.col("b.n")) * (least / (1 + least)) - 1e-9
     shared = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
-    pairs = a.join(b, (F.col("a.run") == F.col("b.run")) & (F.col("a.id") < F.col("b.id")) & (F.col("a.class_id") != F.col("b.class_id")) & (shared >= needed))
+    pairs = a.join(b, (F.col("a.run") == F.col("b.run")) & (F.struct("a.n", "a.id") < F.struct("b.n", "b.id")) & (F.col("a.class_id") != F.col("b.class_id")) & (shared >= needed))
     return saved(_linked(pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct(), sets, least))

@@ -18,6 +18,9 @@ import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.columns import saved
+from strata.llm.membership import hash_of, with_membership
+
 _HEX32, _BASE32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _END = "\r\n"
 
@@ -35,10 +38,12 @@ def find_revisits(pages: DataFrame, id_col: str, payload: Column, least_bytes: i
     payloads. Pages that repeat this id are all responses."""
     pages = pages.withColumn("payload_digest", base32_sha1(payload))
     long_enough = F.octet_length(payload) >= least_bytes
-    last = (pages.where(long_enough).groupBy("payload_digest")
-            .agg(F.max(id_col).alias("last_id"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
-    found = pages.join(last, "payload_digest", "left")
-    return found.withColumn("refers_to", F.when(long_enough & ~F.col(id_col).eqNullSafe(F.col("last_id")), F.col("last_id"))).drop("last_id")
+    last = saved(pages.where(long_enough).groupBy("payload_digest")
+                 .agg(F.max(id_col).alias("last_id"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
+    # Only payloads that may have an equal one are moved.
+    pages = with_membership(pages, hash_of(F.col("payload_digest")), last.select(hash_of(F.col("payload_digest"))), "shared")
+    found = pages.where("shared").join(last, "payload_digest", "left").unionByName(pages.where("NOT shared").withColumn("last_id", F.lit(None)))
+    return found.withColumn("refers_to", F.when(long_enough & ~F.col(id_col).eqNullSafe(F.col("last_id")), F.col("last_id"))).drop("last_id", "shared")
 
 
 def _record(kind: str, record_id: Column, headers: list[tuple[str, Column]], block: Column) -> Column:

@@ -210,3 +210,15 @@ def test_all_of_a_shared_passage_goes_however_short_its_lines(spark):
     cut = ["\n".join(x if len(" ".join(p).split()) <= 50 else [*x[:2], x[-1]]) for x, p in zip(again, passages, strict=True)]
     assert [left[i][0] for i in range(len(texts))] == [*texts[:len(passages)], *cut, "\n".join(chant.split("\n")[:5])]
     assert left[len(passages)][1] == 2 and left[len(texts) - 1][1] == 15
+
+
+def test_an_edited_text_pasted_many_times_is_a_near_copy(spark):
+    rng = random.Random(21)
+    texts = []
+    for _ in range(60):
+        words = [f"w{rng.randrange(9999)}" for _ in range(200)]
+        edited = words[:-1] + ["changed"]
+        texts += [" ".join(words), " ".join(edited * 10)]
+    assert all(_similar(a, b) for a, b in zip(texts[::2], texts[1::2], strict=True))
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i in range(len(texts))}
