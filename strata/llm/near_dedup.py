@@ -202,7 +202,7 @@ def _other_links(keys: DataFrame, links: DataFrame, sets: DataFrame, least: floa
     document alone has not shown."""
     classes = components(links)
     keys = keys.join(classes, keys["id"] == classes["node"], "left").select("band", "id", F.coalesce("class_id", "id").alias("class_id"))
-    mixed_bands = keys.groupBy("band").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low != high")
+    mixed_bands = saved(keys.groupBy("band").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low != high"))
     open_ids = saved(keys.join(mixed_bands, "band", "left_semi").select("id", "class_id").distinct())
     sets_open = saved(open_ids.join(sets, "id"))
     bits = sets_open.select(F.explode("runs").alias("run")).groupBy(F.expr(f"(run & {CELLS - 1})").alias("bit")).agg(F.count(F.lit(1)).alias("n"))
