@@ -116,12 +116,9 @@ def active_orders(latest: DataFrame) -> DataFrame:
     return latest.filter(~F.coalesce(F.col("status").isin(INACTIVE_STATUSES), F.lit(False)))
 
 
-def merge_latest(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """Merge raw order exports into a table of latest versions (one row per order,
-    ``ORDER_COLUMNS`` with cleaned status). An incoming version replaces the stored
-    one only when it is later under the version rule; an equal or earlier one
-    changes nothing, so merging the same batch twice is harmless. The winner per
-    order is the least ``latest_key``, a partial aggregation over both sides."""
-    fresh = clean_orders(incoming).drop("status_valid")
-    rows = fresh if current is None else current.select(*ORDER_COLUMNS).unionByName(fresh)
+def latest_versions(exports: DataFrame) -> DataFrame:
+    """One row per order of raw or cleaned exports, with ``ORDER_COLUMNS``: the latest version,
+    the least ``latest_key``. Copies need not be dropped for that, so each task sends at most one row
+    per order to the shuffle."""
+    rows = clean_orders(exports).drop("status_valid")
     return _unpack_latest(rows.groupBy("order_id").agg(F.min(latest_key()).alias("_v")))

@@ -1,59 +1,29 @@
-"""The stored table of latest order versions: a base, and one delta per batch of exports.
+"""The stored table of order exports: plain Parquet with one folder for each batch.
 
-Adding a batch writes only that batch, so a small one never rewrites the table. A
-batch that comes again replaces its own delta. Readers take each order's latest
-version over the base and all deltas; ``compact`` folds the deltas into a new base,
-which is what keeps reading cheap. One writer at a time is assumed.
+Adding a batch writes only that batch, and a batch that comes again replaces itself. Readers
+take each order's latest version over all batches with one aggregation, so neither the order
+of the batches nor a repeated one matters.
 """
 
 from __future__ import annotations
 
 import posixpath
 
-from pyarrow import fs as pafs
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators import orders as O
-from strata.sources.tables import VersionedTable
+from strata.sources.tables import read_parts
 
 _SCHEMA = ("order_id BIGINT, shopper_id BIGINT, status STRING, purchase_ts TIMESTAMP_NTZ, approved_ts TIMESTAMP_NTZ, "
            "carrier_ts TIMESTAMP_NTZ, delivered_ts TIMESTAMP_NTZ, estimated_ts TIMESTAMP_NTZ, extracted_ts TIMESTAMP_NTZ")
 
 
-class OrderTable(VersionedTable):
-    """Each version of the table is a folder with ``base`` and ``deltas/batch=<name>``."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-
-    def _folder(self, part: str) -> str | None:
-        """The path of ``part`` in the current version, if it has been written."""
-        version = self.current()
-        if version is None:
-            return None
-        fs, base = self._fs()
-        found = fs.get_file_info(posixpath.join(base, version, part)).type != pafs.FileType.NotFound
-        return posixpath.join(self.path, version, part) if found else None
-
-    def add(self, exports: DataFrame, batch: Column) -> None:
-        """Store raw exports under the batch that ``batch`` (not null) names for each row.
-        Many batches can be added at once; each replaces an earlier delta of its name."""
-        version = self.current() or self._point(self._new_version())
-        rows = O.clean_orders(exports.withColumn("batch", batch.cast("string")), "batch").drop("status_valid")
-        (rows.hint("rebalance", "batch").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch").parquet(posixpath.join(self.path, version, "deltas")))
-
-    def read(self) -> DataFrame:
-        """One row per order: its latest version, with all columns of the exports."""
-        base, deltas = self._folder("base"), self._folder("deltas")
-        stored = self.spark.read.schema(_SCHEMA).parquet(base) if base else None
-        if deltas is None:
-            return self.spark.createDataFrame([], _SCHEMA) if stored is None else stored
-        return O.merge_latest(stored, self.spark.read.schema(f"{_SCHEMA}, batch STRING").parquet(deltas))
-
-    def compact(self) -> None:
-        """Fold all deltas into a new base. Does nothing when there are none."""
-        if self._folder("deltas"):
-            version = self._new_version()
-            self.read().write.parquet(posixpath.join(self.path, version, "base"))
-            self._point(version)
+def add_batch(exports: DataFrame, path: str, batch: str) -> None:
+    """Store raw order exports as the batch of that name."""
+    rows = O.clean_orders(exports).drop("status_valid")
+    rows.write.mode("overwrite").parquet(posixpath.join(path, f"batch={batch}"))
+
+
+def stored_orders(spark: SparkSession, path: str) -> DataFrame:
+    """One row per order: its latest version, with all columns of the exports."""
+    return O.latest_versions(read_parts(spark, path, _SCHEMA))

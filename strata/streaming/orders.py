@@ -1,8 +1,8 @@
 """Order exports as a stream.
 
 ``stream_latest_orders`` keeps a stored table of each order's latest version: every
-micro-batch becomes one delta of the table (``strata.sources.order_table``), so a batch
-replayed after a restart replaces its own delta.
+micro-batch becomes one batch of the table (``strata.sources.order_table``), so one that
+is replayed after a restart replaces itself.
 
 ``stream_daily_counts`` counts distinct orders per purchase day. A row is too late
 when the end of its purchase day lies more than ``late_days`` before its own
@@ -19,7 +19,7 @@ import posixpath
 from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from strata.sources.order_table import OrderTable
+from strata.sources.order_table import add_batch, stored_orders
 
 LATEST_COLUMNS = ["order_id", "status", "purchase_ts", "delivered_ts", "extracted_ts"]
 
@@ -34,16 +34,14 @@ def _source(spark: SparkSession, folder: str, schema, files_per_batch: int | Non
 def stream_latest_orders(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str,
                          files_per_batch: int | None = None) -> DataFrame:
     """Process every export file not yet processed (an ``availableNow`` run that
-    resumes from ``checkpoint``) and return the stored table. Compacting it is left to
-    the caller (``OrderTable.compact``)."""
+    resumes from ``checkpoint``) and return the stored table."""
     schema = spark.read.parquet(source_dir).schema
-    table = OrderTable(spark, table_path)
     query = (_source(spark, source_dir, schema, files_per_batch)
-             .writeStream.foreachBatch(lambda batch, number: table.add(batch, F.lit(f"stream-{number}")))
+             .writeStream.foreachBatch(lambda batch, number: add_batch(batch, table_path, f"stream-{number}"))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return table.read().select(*LATEST_COLUMNS)
+    return stored_orders(spark, table_path).select(*LATEST_COLUMNS)
 
 
 def counted_rows(rows: DataFrame, late_days: int = 3) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from comparison import data_root, rows_of
 from strata.operators import orders as O
 from strata.sources import raw_zone as R
-from strata.sources.order_table import OrderTable
+from strata.sources.order_table import add_batch, stored_orders
 from strata.streaming import orders as S
 from strata.streaming import snapshots as N
 
@@ -49,15 +49,11 @@ def test_upsert_order_and_replay_do_not_matter(spark):
         rows = ROWS[:]
         random.Random(seed).shuffle(rows)
         path = tempfile.mkdtemp(prefix="strata-upsert-")
-        table = OrderTable(spark, path)
         for i in range(0, len(rows), 3):
-            table.add(spark.createDataFrame(rows[i:i + 3], SCHEMA), F.lit(i))
-            if i == 3 * seed:
-                table.compact()
-        base = table._folder("base")
-        table.add(spark.createDataFrame(rows[:3], SCHEMA), F.lit(0))   # replay
-        assert table._folder("base") == base
-        assert rows_of(_latest(table.read().collect())) == rows_of(full)
+            add_batch(spark.createDataFrame(rows[i:i + 3], SCHEMA), path, str(i))
+        stored = rows_of(_latest(stored_orders(spark, path).collect()))
+        add_batch(spark.createDataFrame(rows[:3], SCHEMA), path, "0")   # replay
+        assert rows_of(_latest(stored_orders(spark, path).collect())) == stored == rows_of(full)
     assert sorted((r[0], r[1]) for r in full) == [(1, "delivered"), (2, "approved"), (3, "processing")]
 
 
