@@ -25,6 +25,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ALERT_SCHEMA = "order_id BIGINT, alert_ts TIMESTAMP_NTZ, estimated_ts TIMESTAMP_NTZ, status STRING"
 CLOSED = ["delivered", *O.INACTIVE_STATUSES]
+_NO_STATUS = "\uffff"
 _VERSION = "known BIGINT, due BIGINT, status STRING, is_open BOOLEAN"  # known, due: microseconds
 
 
@@ -36,11 +37,14 @@ def _watch(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> It
         alert = (now[1], now[1], now[2])
         state.update((*now[:4], True))
     else:
-        rows = pd.concat(list(batches))
-        versions = rows.sort_values(["known", *(c for c in rows if c.startswith("tie_"))]).drop_duplicates("known")
+        versions: dict[int, tuple] = {}  # by export time
+        for text in sorted(text for rows in batches for text in rows["version"]):
+            known, _, _, rest = text.split("\t", 3)
+            status, *_, due, is_open = rest.rsplit("\t", 6)
+            versions.setdefault(int(known), (int(known), int(due), None if status == _NO_STATUS else status, is_open == "true"))
         alerted = now is not None and now[4]
         now = now and now[:4]
-        for new in versions[["known", "due", "status", "is_open"]].itertuples(index=False, name=None):
+        for new in versions.values():
             for known, due, status, is_open, until in ((*now, new[0]) if now else (0, 0, "", False, 0), (*new, new[0] + 1)):
                 if is_open and not alerted and max(known, due) < until:  # while this version was in force
                     alert, alerted = (max(known, due), due, status), True
@@ -64,13 +68,14 @@ def stream_overdue_alerts(spark: SparkSession, source_dir: str, out_dir: str, ch
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     micros = lambda c: F.timestamp_diff("MICROSECOND", epoch, F.col(c))
     is_open = F.col("delivered_ts").isNull() & F.col("estimated_ts").isNotNull() & ~F.coalesce(F.col("status").isin(CLOSED), F.lit(False))
-    last = F.lit(2**62)  # nulls come last
-    ties = [F.col("delivered_ts").isNull().cast("long"), F.col("carrier_ts").isNull().cast("long"), F.coalesce("status", F.lit("\uffff")),
-            *(F.coalesce(micros(c), last) for c in ("purchase_ts", "approved_ts", "carrier_ts", "delivered_ts", "estimated_ts"))]
-    versions = (O.clean_orders(reader.parquet(source_dir)).withColumn("known", micros("extracted_ts"))
-                .withColumn("clock", F.timestamp_micros("known")).withWatermark("clock", "0 seconds")
-                .select("order_id", "known", F.coalesce(micros("estimated_ts"), F.lit(0)).alias("due"), "status", is_open.alias("is_open"),
-                        *(t.alias(f"tie_{i}") for i, t in enumerate(ties)), "clock"))
+    digits = lambda c: F.lpad(F.coalesce(c, F.lit(2**62)).cast("string"), 20, "0")  # nulls come last
+    # One text for each version, in whose order the first of an export time is the valid one. Handing
+    # over a group takes time for each column, so a single one is several times faster.
+    version = F.concat_ws("\t", digits(micros("extracted_ts")), F.col("delivered_ts").isNull().cast("int"), F.col("carrier_ts").isNull().cast("int"),
+                          F.coalesce("status", F.lit(_NO_STATUS)), *(digits(micros(c)) for c in ("purchase_ts", "approved_ts", "carrier_ts", "delivered_ts", "estimated_ts")),
+                          is_open.cast("string"))
+    versions = (O.clean_orders(reader.parquet(source_dir)).withColumn("clock", F.timestamp_micros(micros("extracted_ts")))
+                .withWatermark("clock", "0 seconds").select("order_id", version.alias("version"), "clock"))
     alerts = versions.groupBy("order_id").applyInPandasWithState(
         _watch, "order_id BIGINT, alert BIGINT, due BIGINT, status STRING", f"{_VERSION}, alerted BOOLEAN", "append", GroupStateTimeout.EventTimeTimeout)
     stamp = lambda c: F.timestamp_add("MICROSECOND", F.col(c), epoch)
