@@ -61,7 +61,7 @@ def balance(cells: DataFrame, sources: DataFrame, most: float) -> DataFrame:
                  .withColumn("low", F.when(miss < 0, F.col("tilt")).otherwise(F.col("low")))
                  .withColumn("high", F.when(miss > 0, F.col("tilt")).otherwise(F.col("high")))
                  .withColumn("done", F.col("done") | F.coalesce(F.abs(miss) <= TOLERANCE * F.col("target"), F.lit(True)))
-                 .withColumn("next", F.col("tilt") - miss / F.col("slope"))
+                 .withColumn("next", F.col("tilt") - miss / F.nullif(F.col("slope"), F.lit(0.0)))  # null: halve or double instead
                  .withColumn("next", F.when((F.col("next") > F.coalesce("low", F.lit(-1e9))) & (F.col("next") < F.coalesce("high", F.lit(1e9))), F.col("next"))
                              .when(F.col("low").isNull(), F.col("high") * 2 - 1).when(F.col("high").isNull(), F.col("low") * 2 + 1)
                              .otherwise((F.col("low") + F.col("high")) / 2))

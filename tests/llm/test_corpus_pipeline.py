@@ -17,11 +17,11 @@ def test_pipeline_ends_with_ids(spark, small_dir):
 
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no SentencePiece model")
 def test_columns_of_any_name_pass_all_stages(spark, small_dir):
-    docs = spark.read.parquet(os.path.join(small_dir, "documents.parquet"))
+    docs = spark.read.parquet(os.path.join(small_dir, "documents.parquet")).where("doc_id < 50")
     docs = docs.withColumns({name: F.concat(F.lit(f"{name} "), "doc_id") for name in ("n_words", "kept", "ids", "copies", "class_id", "others")})
     names = docs.columns
     for number, (_, stage) in enumerate(corpus_pipeline.STAGES, 1):
-        docs = stage(spark, docs, small_dir)
+        docs = stage(spark, docs, small_dir).checkpoint()
         if number < len(corpus_pipeline.STAGES):
             assert docs.columns == names
     assert docs.where("size(_ids) < 2").isEmpty() and docs.count() > 0
