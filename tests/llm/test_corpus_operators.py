@@ -212,6 +212,27 @@ def test_all_of_a_shared_passage_goes_however_short_its_lines(spark):
     assert left[len(passages)][1] == 2 and left[len(texts) - 1][1] == 15
 
 
+def test_repeated_passages_are_those_of_a_plain_search(spark):
+    """Made-up texts of few different lines, so that passages meet, overlap and repeat within a text."""
+    rng = random.Random(8)
+    pool = [" ".join(f"w{rng.randrange(99)}" for _ in range(rng.choice((3, 9, 14, 26, 55)))) for _ in range(60)] + ["", " \t"]
+    blocks = [rng.choices(pool, k=rng.randint(2, 9)) for _ in range(12)]
+    texts = [[x for _ in range(rng.randint(1, 4)) for x in (rng.choice(blocks) if rng.random() < 0.6 else rng.choices(pool, k=4))] for _ in range(60)]
+    first, expected = {}, []
+    for n, lines in enumerate(texts):
+        full, gone = [i for i, x in enumerate(lines) if x.strip()], set()
+        size = lambda a, b: sum(len(lines[i].split()) for i in full[a:b])
+        spans = [(a, b) for a in range(len(full)) for b in range(a + 1, len(full) + 1) if size(a, b) > 50 and (size(a + 1, b) <= 50 or size(a, b - 1) <= 50)]
+        for a, b in spans:
+            doc, to = first.setdefault(tuple(lines[i] for i in full[a:b]), (n, b))
+            gone |= set(range(max(a, to) if doc == n else a, b)) if (doc, to) != (n, b) else set()
+        blank = {i for k in gone if k + 1 in gone for i in range(full[k], full[k + 1])}
+        expected.append("\n".join(x for i, x in enumerate(lines) if i not in blank | {full[k] for k in gone}))
+    docs = spark.createDataFrame([(n, "\n".join(x)) for n, x in enumerate(texts)], "doc_id long, text string")
+    assert [r.text for r in drop_repeated_lines(docs).orderBy("doc_id").collect()] == expected
+    assert sum(e != "\n".join(x) for e, x in zip(expected, texts, strict=True)) > 20
+
+
 def test_an_edited_text_pasted_many_times_is_a_near_copy(spark):
     rng = random.Random(21)
     texts = []
