@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.columns import free_name, saved, word_count
+from strata.llm.columns import free_name, saved, stored, word_count
 from strata.llm.numbering import number_rows
 
 #: Relative distance to the target at which a source is balanced, and the most steps taken.
@@ -67,7 +67,7 @@ def balance(cells: DataFrame, sources: DataFrame, most: float) -> DataFrame:
                              .otherwise((F.col("low") + F.col("high")) / 2))
                  .withColumn("tilt", F.when(F.col("done"), F.col("tilt")).otherwise(F.col("next")))
                  .drop("got", "slope", "next"))
-        state = saved(state)
+        state = stored(state)
         if state.where(~F.col("done")).isEmpty():
             break
     return state.select("source_no", "tilt")
