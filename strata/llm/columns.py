@@ -60,15 +60,15 @@ def saved(df: DataFrame) -> DataFrame:
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """``df`` written as a table below the checkpoint folder and read back, for loops that join
-    a table with itself.
+    """``df`` written as a compressed table below the checkpoint folder and read back, for texts and
+    for loops that join a table with itself.
 
     A checkpoint keeps the size that Spark estimated, and a join multiplies the sizes of its
     sides: with each pass that number has twice as many digits, until planning takes
     longer than the work. A table read back has the size of its files.
     """
     path = work_folder(df.sparkSession, "stored")
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.columns import free_name, saved
+from strata.llm.columns import saved, stored
 from strata.llm.components import components
 from strata.llm.membership import hash_of, with_membership, without
 from strata.llm.words import Texts, groups, mixed
@@ -30,8 +30,10 @@ from strata.operators.grouping import with_group_values
 #: A pair of similarity 0.8 shares one of 20 bands of 4 with a probability of 0.99997.
 BANDS, WIDTH = 20, 4
 RUN = 5
-#: Runs are counted in so many cells, to tell rare ones from frequent ones.
-CELLS = 2**24
+#: Runs are counted in cells, one for each run within these bounds, to tell rare ones from frequent ones.
+LEAST_CELLS, MOST_CELLS = 2**24, 2**26
+#: Runs in more texts than these are frequent, more so with each.
+LEVELS = (4, 32, 256)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -112,47 +114,55 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.ListArray.from_arrays(offsets, pa.array(bands.reshape(-1).view(np.int64)))], ["id", "set_a", "set_b", "n", "bands"])
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, text) -> (id, hashes of its distinct runs, sorted)."""
-    for batch in batches:
-        for first, part in groups(batch.column(1)):
-            texts = Texts(part)
-            owner, keys, _ = runs(texts)
-            offsets = pa.array(np.searchsorted(owner, np.arange(texts.n + 1)).astype(np.int32))
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, texts.n), pa.ListArray.from_arrays(offsets, pa.array(keys.view(np.int64)))], ["id", "runs"])
-
-
-def _linked(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
-    """The pairs (a, b) whose sets have a Jaccard similarity of ``least`` or more."""
+def _linked(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """The pairs (a, b) whose sets have a Jaccard similarity of ``least`` or more. Texts travel
+    rather than their sets of runs, which take several times the room."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = x.values.to_numpy(), y.values.to_numpy()
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(both >= least * (len(x) + len(y) - both) - 1e-9)
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+            for first, part in groups(batch.column(2)):
+                rows = batch.slice(first, len(part))
+                (owner_a, keys_a, _), (owner_b, keys_b, _) = (runs(Texts(rows.column(k))) for k in (2, 3))
+                owner, keys = np.concatenate([owner_a, owner_b]), np.concatenate([keys_a, keys_b])
+                order = np.lexsort((keys, owner))
+                owner, keys = owner[order], keys[order]
+                twice = (owner[1:] == owner[:-1]) & (keys[1:] == keys[:-1])
+                both = np.bincount(owner[1:][twice], minlength=len(part))
+                keep = both >= least * (np.bincount(owner, minlength=len(part)) - both) - 1e-9
+                yield rows.select([0, 1]).filter(pa.array(keep))
+
+    a, b = (texts.select(F.col("id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
+    return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
+
+
+def _cells(cells: int):
+    """(id, class_id, text) -> the cells of the runs in a group of texts, and how many runs fell into each."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, part in groups(batch.column(2)):
+                cell, n = np.unique(runs(Texts(part))[1] % np.uint64(cells), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(cell.view(np.int64)), pa.array(n)], ["cell", "n"])
 
-    a, b = (sets.select(F.col("id").alias(x), F.col("runs").alias(f"runs_{x}")) for x in "ab")
-    return pairs.join(a, "a").join(b, "b").select("a", "b", "runs_a", "runs_b").mapInArrow(compare, "a long, b long")
+    return count
 
 
 def _rarest(common: np.ndarray, least: float):
-    """(id, class_id, runs) -> a row for each of the rarest runs of a set, as many as a linked
+    """(id, class_id, text) -> a row for each of the rarest runs of a set, as many as a linked
     set cannot lack; ``short`` marks those that are enough if the other set is not smaller.
-    ``common`` says which cells hold frequent runs."""
+    ``common`` has a bitmap for each level of frequency, which tells the cells above it."""
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(batch.num_rows):
-                keys = batch.column(2)[at].values.to_numpy().view(np.uint64)
-                bits = (keys % np.uint64(CELLS)).astype(np.int64)
-                keys = keys[np.lexsort((keys, common[bits >> 3] >> (bits & 7) & 1))]
-                n = len(keys)
-                m = n - int(np.ceil(least * n - 1e-9)) + 1
-                few = n - int(np.ceil(2 * least / (1 + least) * n - 1e-9)) + 1
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(m, batch.column(i)[at].as_py())) for i in (0, 1)] + [pa.array(keys[:m].view(np.int64)), pa.array(np.arange(m)), pa.array(np.full(m, n)), pa.array(np.arange(m) < few)],
-                    ["id", "class_id", "run", "place", "n", "short"])
+            for first, part in groups(batch.column(2)):
+                owner, keys, _ = runs(Texts(part))
+                bits = (keys % np.uint64(8 * common.shape[1])).astype(np.int64)
+                order = np.lexsort((keys, (common[:, bits >> 3] >> (bits & 7) & 1).sum(0), owner))
+                n = np.bincount(owner, minlength=len(part))
+                place = np.arange(len(owner)) - (np.cumsum(n) - n)[owner]
+                m, few = (n - np.ceil(share * n - 1e-9).astype(np.int64) + 1 for share in (least, 2 * least / (1 + least)))
+                keep = place < m[owner]
+                owner, place, run = owner[keep], place[keep], keys[order][keep]
+                ids = [batch.column(k).slice(first, len(part)).take(pa.array(owner)) for k in (0, 1)]
+                yield pa.RecordBatch.from_arrays([*ids, *map(pa.array, (run.view(np.int64), place, n[owner], place < few[owner]))],
+                                                 ["id", "class_id", "run", "place", "n", "short"])
 
     return prefixes
 
@@ -179,11 +189,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     pairs = best.select(F.col("id").alias("a"), (-F.col("hub.b")).alias("b")).where("a != b")
 
     active = saved(central.select("id"))
-    some = with_membership(docs, hash_of(F.col("id")), active.select(hash_of(F.col("id"))), "perhaps")
-    sets = some.where("perhaps").drop("perhaps").join(active, "id", "left_semi").dropDuplicates(["id"])
-    sets = saved(sets.mapInArrow(_sets, "id long, runs array<long>"))
-    links = saved(_linked(pairs, sets, least))
-    links = links.union(_other_links(keys, links, sets, least))
+    some = with_membership(docs, hash_of(F.col("id")), active.select(hash_of(F.col("id"))), "perhaps").where("perhaps").drop("perhaps")
+    again = stored(sketches.groupBy("id").count().where("count > 1").select("id"))  # hardly any, so texts stay where they are
+    texts = stored(some.join(again, "id", "left_anti").union(some.join(again, "id", "left_semi").dropDuplicates(["id"])))
+    links = saved(_linked(pairs, texts, least))
+    links = links.union(_other_links(keys, links, texts, least))
 
     classes = components(links)
     found = members.join(classes, members["rep"] == classes["node"], "left")
@@ -197,22 +207,34 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     return without(docs, found.groupBy(id_col).agg(F.max("kept").alias("kept")).where("NOT kept").select(id_col), id_col)
 
 
-def _other_links(keys: DataFrame, links: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+def _other_links(keys: DataFrame, links: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """Links between classes that still meet in a bucket, which comparing with the central
     document alone has not shown."""
     classes = components(links)
-    keys = keys.join(classes, keys["id"] == classes["node"], "left").select("band", "id", F.coalesce("class_id", "id").alias("class_id"))
+    keys = keys.join(classes, keys["id"] == classes["node"], "left").select("band", "id", "n", F.coalesce("class_id", "id").alias("class_id"))
     mixed_bands = saved(keys.groupBy("band").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low != high"))
-    open_ids = saved(keys.join(mixed_bands, "band", "left_semi").select("id", "class_id").distinct())
-    sets_open = saved(open_ids.join(sets, "id"))
-    bits = sets_open.select(F.explode("runs").alias("run")).groupBy(F.expr(f"(run & {CELLS - 1})").alias("bit")).agg(F.count(F.lit(1)).alias("n"))
-    common = np.zeros(CELLS // 8, np.uint8)
-    masks = bits.where("n > 4").groupBy(F.expr("bit div 8").alias("at")).agg(F.expr("bit_or(1 << cast(bit % 8 AS INT))").alias("mask"))
-    found = masks.toPandas()  # CELLS / 8 rows at most, whatever the input
-    common[found["at"].to_numpy(np.int64)] = found["mask"].to_numpy(np.uint8)
-    rare = saved(sets_open.select("id", "class_id", "runs").mapInArrow(_rarest(common, least), "id long, class_id long, run long, place long, n long, short boolean"))
+    open_ids = saved(keys.join(mixed_bands, "band", "left_semi").select("id", "class_id", "n").distinct())
+    texts_open = stored(open_ids.select("id", "class_id").join(texts, "id"))
+    rare = stored(texts_open.mapInArrow(_rarest(_common(texts_open, open_ids.agg(F.sum("n")).first()[0] or 0), least), "id long, class_id long, run long, place long, n long, short boolean"))
     a, b = rare.where("short").alias("a"), rare.alias("b")
     needed = (F.col("a.n") + F.col("b.n")) * (least / (1 + least)) - 1e-9
     shared = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
     pairs = a.join(b, (F.col("a.run") == F.col("b.run")) & (F.struct("a.n", "a.id") < F.struct("b.n", "b.id")) & (F.col("a.class_id") != F.col("b.class_id")) & (shared >= needed))
-    return saved(_linked(pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct(), sets, least))
+    return saved(_linked(pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct(), texts_open, least))
+
+
+def _common(texts: DataFrame, n_runs: int) -> np.ndarray:
+    """A bitmap for each of LEVELS, with a bit for each cell that holds more runs than that, beyond
+    its share of all. Cells grow in number with the runs: crowded ones would make every run look
+    frequent, and frequent runs lead to pairs that grow with the square of the input."""
+    cells = LEAST_CELLS
+    while cells < min(n_runs, MOST_CELLS):
+        cells *= 2
+    counts = texts.mapInArrow(_cells(cells), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+    above = [level + 3 * n_runs // cells for level in LEVELS]
+    masks = [F.expr(f"bit_or(if(n > {n}, 1 << cast(cell % 8 AS INT), 0))").alias(f"mask_{k}") for k, n in enumerate(above)]
+    found = counts.where(F.col("n") > above[0]).groupBy(F.expr("cell div 8").alias("at")).agg(*masks).toPandas()  # MOST_CELLS / 8 rows at most, whatever the input
+    common = np.zeros((len(LEVELS), cells // 8), np.uint8)
+    for k in range(len(LEVELS)):
+        common[k, found["at"].to_numpy(np.int64)] = found[f"mask_{k}"].to_numpy(np.uint8)
+    return common

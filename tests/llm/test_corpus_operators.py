@@ -5,11 +5,13 @@ import hashlib
 import os
 import random
 import re
+import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from strata.llm import licences, pieces, warc
+from strata.llm import licences, near_dedup, pieces, warc
 from strata.llm.components import components
 from strata.llm.exact_dedup import drop_copies, mark_copies
 from strata.llm.line_dedup import drop_repeated_lines
@@ -243,3 +245,25 @@ def test_an_edited_text_pasted_many_times_is_a_near_copy(spark):
     assert all(_similar(a, b) for a, b in zip(texts[::2], texts[1::2], strict=True))
     found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i in range(len(texts))}
+
+
+def test_near_copies_are_found_in_less_room_than_their_texts_take(spark):
+    rng = random.Random(5)
+    texts = []
+    for _ in range(60):
+        words = [f"w{rng.randrange(9999)}" for _ in range(3000)]
+        texts += [" ".join(words), " ".join([*words[:-1], "changed"])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="strata-test-"))
+    found = near_duplicates(docs)
+    folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    assert found.where("kept").count() == 60
+    assert sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(folder) for f in files) < sum(map(len, texts))
+
+
+def test_frequent_runs_stand_out_whatever_the_size_of_the_input(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "LEAST_CELLS", 4096)
+    monkeypatch.setattr(near_dedup, "MOST_CELLS", 4096)
+    texts = [(i, i, " ".join(["the same five words here", *(f"w{i}x{k}" for k in range(60))])) for i in range(100)]
+    common = near_dedup._common(spark.createDataFrame(texts, "id long, class_id long, text string"), 6100)
+    assert 1 <= np.unpackbits(common[0]).sum() <= 3  # a crowded cell does not make its runs frequent
