@@ -51,7 +51,9 @@ def with_membership(df: DataFrame, key: Column, keys: DataFrame, name: str) -> D
 def without(docs: DataFrame, gone: DataFrame, id_col: str) -> DataFrame:
     """``docs`` without the ids in the only column of ``gone``. Rows that cannot be among
     them stay where they are; null ids always stay."""
-    perhaps = free_name(docs, "perhaps_gone")
-    gone = saved(gone.toDF(id_col).where(F.col(id_col).isNotNull()))
+    perhaps, is_gone = free_name(docs, "perhaps_gone"), free_name(docs, "is_gone")
+    gone = saved(gone.toDF(id_col).where(F.col(id_col).isNotNull()).distinct())
     docs = with_membership(docs, hash_of(F.col(id_col)), gone.select(hash_of(F.col(id_col))), perhaps)
-    return docs.where(~F.col(perhaps)).unionByName(docs.where(perhaps).join(gone, id_col, "left_anti")).drop(perhaps)
+    # Spark would do an anti join ahead of the filter, and shuffle all rows for it.
+    left = docs.where(perhaps).join(gone.withColumn(is_gone, F.lit(True)), id_col, "left").where(F.col(is_gone).isNull()).drop(is_gone)
+    return docs.where(~F.col(perhaps)).unionByName(left).drop(perhaps)

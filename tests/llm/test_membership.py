@@ -20,3 +20,9 @@ def test_share_of_false_hits(spark, monkeypatch, n, part):
 def test_ids_removed(spark):
     docs = spark.createDataFrame([(1, "a"), (None, "b"), (2, "c"), (2, "d"), (3, "e")], "doc_id long, text string")
     assert sorted(r.text for r in without(docs, spark.createDataFrame([(2,), (None,), (9,)], "x long"), "doc_id").collect()) == ["a", "b", "e"]
+
+
+def test_rows_that_stay_are_not_shuffled(spark):
+    docs = spark.range(1000).withColumn("text", F.col("id").cast("string"))
+    plan = without(docs, spark.range(5), "id")._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" not in plan  # Spark moves such a join below the filter, to all rows
