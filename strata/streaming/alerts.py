@@ -1,85 +1,69 @@
 """One alert for each order that is still open when its promised delivery date passes.
 
-Exports arrive as a stream in the order of their export time, which is the clock. Each
-order's newest version is kept as state, with a timer at the promised date. If the clock
-passes the date first, the timer raises the alert, without another export of the order. An
-order is remembered once it was alerted, so no alert is repeated; alerts are written by
-Spark's file sink, which stores each batch once, also after a restart.
+Exports arrive as a stream in the order of their export time, which is the clock. Each batch
+moves the clock to its newest export, and every order whose newest version was open at its
+promised date by then is alerted, also without another export of the order.
+
+What a batch leaves for the next is stored as a table: the newest version of each order that is
+open, and the orders alerted so far. A batch writes its alerts to a folder of its own number and
+keeps the state it began with, so one that is repeated after a restart replaces what it left,
+and no alert is lost or repeated.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+import posixpath
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from strata.operators import orders as O
 from strata.sources.tables import read_parts
 
-# Ship this module's code with each task so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 ALERT_SCHEMA = "order_id BIGINT, alert_ts TIMESTAMP_NTZ, estimated_ts TIMESTAMP_NTZ, status STRING"
 CLOSED = ["delivered", *O.INACTIVE_STATUSES]
-_NO_STATUS = "\uffff"
-_VERSION = "known BIGINT, due BIGINT, status STRING, is_open BOOLEAN"  # known, due: microseconds
+_STATE = "order_id BIGINT, extracted_ts TIMESTAMP_NTZ, estimated_ts TIMESTAMP_NTZ, status STRING, is_open BOOLEAN, alerted BOOLEAN"
+
+
+def _versions(exports: DataFrame) -> DataFrame:
+    """The valid version of each order at each export time, in the columns of the state."""
+    is_open = F.col("delivered_ts").isNull() & F.col("estimated_ts").isNotNull() & ~F.coalesce(F.col("status").isin(CLOSED), F.lit(False))
+    order = [F.col(c).isNull() for c in ("delivered_ts", "carrier_ts")]
+    for c in ("status", "purchase_ts", "approved_ts", "carrier_ts", "delivered_ts", "estimated_ts"):
+        order += [F.col(c).isNull(), F.col(c)]
+    first = F.min_by(F.struct("estimated_ts", "status", is_open.alias("is_open")), F.struct(*order)).alias("v")
+    return O.clean_orders(exports).groupBy("order_id", "extracted_ts").agg(first).select("order_id", "extracted_ts", "v.*", F.lit(False).alias("alerted"))
 
 
-def _watch(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Task function for the new versions of one order, or for its timer."""
-    now = state.get if state.exists else None  # (known, due, status, is_open, alerted)
-    alert = None
-    if state.hasTimedOut:
-        alert = (now[1], now[1], now[2])
-        state.update((*now[:4], True))
-    else:
-        versions: dict[int, tuple] = {}  # by export time
-        for text in sorted(text for rows in batches for text in rows["version"]):
-            known, _, _, rest = text.split("\t", 3)
-            status, *_, due, is_open = rest.rsplit("\t", 6)
-            versions.setdefault(int(known), (int(known), int(due), None if status == _NO_STATUS else status, is_open == "true"))
-        alerted = now is not None and now[4]
-        now = now and now[:4]
-        for new in versions.values():
-            for known, due, status, is_open, until in ((*now, new[0]) if now else (0, 0, "", False, 0), (*new, new[0] + 1)):
-                if is_open and not alerted and max(known, due) < until:  # while this version was in force
-                    alert, alerted = (max(known, due), due, status), True
-            now = new
-        if alerted or now[3]:
-            state.update((int(now[0]), int(now[1]), now[2], bool(now[3]), alerted))
-            if not alerted:  # a timer goes off when the clock is beyond it
-                state.setTimeoutTimestamp(max(int(now[1]) // 1000 - 1, state.getCurrentWatermarkMs()))
-        elif state.exists:
-            state.remove()
-    if alert:
-        yield pd.DataFrame([(key[0], *alert)], columns=["order_id", "alert", "due", "status"])
+def _watch(out_dir: str, state_dir: str):
+    """The function that handles a batch of exports. Of the tables of state, it reads one and replaces
+    the other, which only the batch before needed."""
+    def handle(batch: DataFrame, number: int) -> None:
+        clock = F.lit(str(batch.agg(F.max("extracted_ts")).first()[0])).try_cast("timestamp_ntz")
+        rows = read_parts(batch.sparkSession, posixpath.join(state_dir, f"turn={number % 2}"), _STATE).unionByName(_versions(batch))
+        until = F.lead("extracted_ts").over(Window.partitionBy("order_id").orderBy("extracted_ts"))
+        due = F.greatest("extracted_ts", "estimated_ts")
+        in_force = F.when(F.col("until").isNull(), due <= clock).otherwise(due < F.col("until"))
+        seen = rows.withColumn("until", until).withColumn("alert_ts", F.when(F.col("is_open") & in_force, due))
+        newest = F.max_by(F.struct("extracted_ts", "estimated_ts", "status", "is_open"), "extracted_ts").alias("newest")
+        first = F.min_by(F.struct("alert_ts", "estimated_ts", "status"), "alert_ts").alias("first")
+        orders = seen.groupBy("order_id").agg(newest, first, F.max("alerted").alias("before")).persist()
+        try:
+            is_new = ~F.col("before") & F.col("first").isNotNull()
+            orders.where(is_new).select("order_id", "first.*").write.mode("overwrite").parquet(posixpath.join(out_dir, f"batch={number}"))
+            after = orders.select("order_id", "newest.*", (F.col("before") | is_new).alias("alerted")).where("alerted OR is_open")
+            after.write.mode("overwrite").parquet(posixpath.join(state_dir, f"turn={(number + 1) % 2}"))
+        finally:
+            orders.unpersist()
+    return handle
 
 
 def stream_overdue_alerts(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Process every export file not yet processed and return all alerts so far. Rows of equal
-    export time must arrive together."""
+    export time must arrive together. The state is stored beside Spark's own below ``checkpoint``."""
     reader = spark.readStream.schema(spark.read.parquet(source_dir).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    micros = lambda c: F.timestamp_diff("MICROSECOND", epoch, F.col(c))
-    is_open = F.col("delivered_ts").isNull() & F.col("estimated_ts").isNotNull() & ~F.coalesce(F.col("status").isin(CLOSED), F.lit(False))
-    digits = lambda c: F.lpad(F.coalesce(c, F.lit(2**62)).cast("string"), 20, "0")  # nulls come last
-    # One text for each version, in whose order the first of an export time is the valid one. Handing
-    # over a group takes time for each column, so a single one is several times faster.
-    version = F.concat_ws("\t", digits(micros("extracted_ts")), F.col("delivered_ts").isNull().cast("int"), F.col("carrier_ts").isNull().cast("int"),
-                          F.coalesce("status", F.lit(_NO_STATUS)), *(digits(micros(c)) for c in ("purchase_ts", "approved_ts", "carrier_ts", "delivered_ts", "estimated_ts")),
-                          is_open.cast("string"))
-    versions = (O.clean_orders(reader.parquet(source_dir)).withColumn("clock", F.timestamp_micros(micros("extracted_ts")))
-                .withWatermark("clock", "0 seconds").select("order_id", version.alias("version"), "clock"))
-    alerts = versions.groupBy("order_id").applyInPandasWithState(
-        _watch, "order_id BIGINT, alert BIGINT, due BIGINT, status STRING", f"{_VERSION}, alerted BOOLEAN", "append", GroupStateTimeout.EventTimeTimeout)
-    stamp = lambda c: F.timestamp_add("MICROSECOND", F.col(c), epoch)
-    query = (alerts.select("order_id", stamp("alert").alias("alert_ts"), stamp("due").alias("estimated_ts"), "status").writeStream
-             .format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query = (reader.parquet(source_dir).writeStream.foreachBatch(_watch(out_dir, posixpath.join(checkpoint, "watched")))
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return read_parts(spark, out_dir, ALERT_SCHEMA)

@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+import time
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -47,3 +48,15 @@ def test_alerts_match_replay(spark):
         assert set(seen) <= set(found)  # none is withdrawn
         seen = found
     assert found == want and len(want) > 10
+
+
+def test_many_orders_take_little_time_each(spark):
+    folder = tempfile.mkdtemp(prefix="strata-alerts-")
+    day = lambda n: f"TIMESTAMP_NTZ'2024-01-01' + make_dt_interval({n}, 0, 0, id % 1000)"
+    spark.range(150_000).selectExpr(
+        "id AS order_id", "id AS shopper_id", "'shipped' AS status", f"{day(0)} AS purchase_ts", f"{day(0)} AS approved_ts", f"{day(1)} AS carrier_ts",
+        "CAST(NULL AS TIMESTAMP_NTZ) AS delivered_ts", f"{day('id % 20')} AS estimated_ts", f"{day(9)} AS extracted_ts").write.parquet(os.path.join(folder, "in"))
+    begin = time.monotonic()
+    alerts = stream_overdue_alerts(spark, os.path.join(folder, "in"), os.path.join(folder, "out"), os.path.join(folder, "ckpt"))
+    assert 75_000 <= alerts.count() < 80_000
+    assert time.monotonic() - begin < 20
