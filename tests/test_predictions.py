@@ -56,3 +56,9 @@ def test_recommendations_beat_best_sellers(spark):
 def test_recommendations_over_tables(spark):
     found = predictions.product_recommendations(spark, os.path.join(data_root(), "odd"))
     assert found.groupBy("person_id").count().where("count > 10").isEmpty() and not found.isEmpty()
+
+
+def test_offers_are_scored_without_a_row_for_each(spark):
+    rows = [(person, product, 1, "all") for person in range(6) for product in range(8) if (person + product) % 3]
+    plan = recommend(spark.createDataFrame(rows, "person_id long, product_id long, n_bought long, category string"), k=2)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan and "Generate" not in plan and "MapInArrow" in plan
