@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from strata.operators.grouping import with_group_values
+from strata.plans.silver import duplicate_keys
 
 
 def test_values_of_groups(spark):
@@ -28,3 +29,10 @@ def test_a_hot_group_is_spread(spark):
         for name in settings:
             spark.conf.unset(name)
     assert len(found) == 26_667 == found[0].n and len({r.task for r in found}) > 4
+
+
+def test_duplicate_keys_need_no_grouping_by_whole_rows(spark):
+    rows = [(1, "a", None), (1, None, "a"), (2, "b", "c"), (2, "b", "c"), (3, "d", "e"), (None, "f", "g"), (None, "h", "i")]
+    found = duplicate_keys(spark.createDataFrame(rows, "id long, title string, text string"), "id")
+    assert [tuple(r) for r in found.collect()] == [(1, 2)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 1
