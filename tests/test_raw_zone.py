@@ -122,3 +122,16 @@ def test_archive_members_and_corrupt_archive(spark):
         f.write(b"PK\x03\x04 this is not a zip archive")
     with pytest.raises(Exception):
         B.archive_extract(spark, folder).collect()
+
+
+def test_large_files_are_landed_in_pieces(spark, monkeypatch):
+    monkeypatch.setattr(R, "PIECE_BYTES", 10)
+    files = [("long.csv", bytes(range(35))), ("even.csv", b"x" * 20), ("empty.csv", b"")]
+    pieces = R.in_pieces(_files(spark, files)).collect()
+    assert sorted(len(p.content) for p in pieces) == [0, 5, 10, 10, 10, 10, 10]
+    lake = _lake()
+    got = {r.name: (r.size_bytes, r.sha256) for r in B.land_files(_files(spark, files), lake, "src", RUN).collect()}
+    assert got == {name: (len(data), hashlib.sha256(data).hexdigest()) for name, data in files}
+    for name, data in files:
+        with open(os.path.join(lake, "raw", "src", "20240304_050607", name), "rb") as f:
+            assert f.read() == data
