@@ -13,6 +13,7 @@ import pytest
 
 from strata.operators import landing as G
 from strata.plans import bronze as B
+from strata.sources import archives as Z
 from strata.sources import raw_zone as R
 
 RUN = dt.datetime(2024, 3, 4, 5, 6, 7)
@@ -135,3 +136,17 @@ def test_large_files_are_landed_in_pieces(spark, monkeypatch):
     for name, data in files:
         with open(os.path.join(lake, "raw", "src", "20240304_050607", name), "rb") as f:
             assert f.read() == data
+
+
+def test_large_members_are_unpacked_in_pieces(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Z, "PIECE_BYTES", 10)
+    members = {"long.csv": bytes(range(35)), "even.csv": b"x" * 20, "empty.csv": b""}
+    with zipfile.ZipFile(tmp_path / "one.zip", "w", compression=zipfile.ZIP_DEFLATED) as zf:
+        for name, data in members.items():
+            zf.writestr(name, data)
+    rows = Z.extract_members(Z.archive_paths(spark, str(tmp_path))).collect()
+    assert max(len(r.content) for r in rows) == 10
+    assert {n: b"".join(r.content for r in rows if r.name == n) for n in members} == members
+    digests = {n: (len(d), hashlib.sha256(d).hexdigest()) for n, d in members.items()}
+    assert {r.name: (r.size_bytes, r.sha256) for r in B.archive_extract(spark, str(tmp_path)).collect()} == digests
+    assert {r.name: (r.size_bytes, r.sha256) for r in B.file_ingest(spark, str(tmp_path), _lake(), "src", RUN).collect()} == digests
