export_profile: count each column's values by themselves

Symptom: export_profile spilled to disk on larger tables, as each task held copies of whole rows.
Evidence: Exact distinct counts of all columns in one aggregation copy every row once per column, with the buffers of all other measures; over 0.55 GB of export tables (local mode, 6 cores, 5.4 GB heap) Spark's event log shows 456 MB spilled to disk and a peak of 721 MB in a task.
Fix: Rows are counted by value for one column at a time, all measures come from these counts, and each table's few result rows are stored before the next table's turn.
Effect: at 1 GB of input CPU 1038 -> 593 s, shuffle 1.57 -> 1.16 GB, spill 0.82 -> 0.00 GB, read 1.08 -> 1.14 GB, longest task 30 -> 4 s, peak JVM execution memory of a task 805 -> 75 MB; at 6 GB of input CPU 5805 -> 1650 s, shuffle 7.50 -> 6.84 GB, spill 12.66 -> 0.00 GB, read 6.50 -> 6.86 GB, longest task 60 -> 6 s, peak JVM execution memory of a task 1946 -> 302 MB; with hot keys, at 1 GB of input CPU 1054 -> 630 s, shuffle 1.56 -> 1.15 GB, spill 0.82 -> 0.00 GB, read 1.08 -> 1.14 GB, longest task 28 -> 3 s, peak JVM execution memory of a task 805 -> 75 MB.

@@ -11,6 +11,7 @@ from pyspark.sql.types import NumericType, StringType, TimestampNTZType, Timesta
 from strata.functions.text import strip_ws
 from strata.operators import orders as O
 from strata.operators.ranking import running_sums
+from strata.session import checkpoint_root
 
 
 def merchant_scorecard(lines: DataFrame, latest: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -66,23 +67,36 @@ def order_backlog(latest: DataFrame) -> DataFrame:
 def profile_columns(table: DataFrame, name: str) -> DataFrame:
     """One row per column of ``table``: rows, nulls, exact distinct values, and what its
     type allows: blank and longest texts, least and greatest numbers (NaN ignored) or
-    times. Measures that don't fit the type are null."""
-    def measures(field) -> Column:
-        c, kind = F.col(f"`{field.name}`"), field.dataType
+    times. Measures that don't fit the type are null.
+
+    The rows of each value are counted column by column, and the measures taken from these
+    counts. A task then holds the distinct values of one column only. Distinct counts of
+    all columns in one aggregation would copy every row once per column."""
+    def profile(field) -> DataFrame:
+        value, kind = F.col("value"), field.dataType
         text, number, time = isinstance(kind, StringType), isinstance(kind, NumericType), isinstance(kind, (TimestampType, TimestampNTZType))
-        real = F.when(~F.isnan(c.cast("double")), c.cast("double")) if number else None
+        real = F.when(~F.isnan(value.cast("double")), value.cast("double")) if number else None
+        rows = lambda which: F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0))
         found = {
-            "column_name": F.lit(field.name), "n_rows": F.count(F.lit(1)), "n_null": F.count_if(c.isNull()), "n_distinct": F.count_distinct(c),
-            "n_blank": F.count_if(strip_ws(c) == "") if text else F.lit(None).cast("bigint"),
-            "max_chars": F.max(F.char_length(c)) if text else F.lit(None).cast("int"),
+            "table_name": F.lit(name), "column_name": F.lit(field.name),
+            "n_rows": rows(F.lit(True)), "n_null": rows(value.isNull()), "n_distinct": F.count(value),
+            "n_blank": rows(strip_ws(value) == "") if text else F.lit(None).cast("bigint"),
+            "max_chars": F.max(F.char_length(value)) if text else F.lit(None).cast("int"),
             "min_number": F.min(real) if number else F.lit(None).cast("double"), "max_number": F.max(real) if number else F.lit(None).cast("double"),
-            "min_ts": F.min(c.cast("timestamp_ntz")) if time else F.lit(None).cast("timestamp_ntz"),
-            "max_ts": F.max(c.cast("timestamp_ntz")) if time else F.lit(None).cast("timestamp_ntz")}
-        return F.struct(*(value.alias(key) for key, value in found.items()))
+            "min_ts": F.min(value.cast("timestamp_ntz")) if time else F.lit(None).cast("timestamp_ntz"),
+            "max_ts": F.max(value.cast("timestamp_ntz")) if time else F.lit(None).cast("timestamp_ntz")}
+        values = table.groupBy(F.col(f"`{field.name}`").alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        return values.agg(*(measure.alias(key) for key, measure in found.items()))
 
-    return table.agg(F.array(*map(measures, table.schema.fields)).alias("columns")).select(F.lit(name).alias("table_name"), F.inline("columns"))
+    return reduce(DataFrame.unionByName, map(profile, table.schema.fields))
 
 
 def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
-    """``profile_columns`` of several tables by name."""
-    return reduce(DataFrame.unionByName, (profile_columns(df, name) for name, df in tables.items()))
+    """``profile_columns`` of several tables by name. The rows of each table's profile are
+    stored before the next table's turn: one plan for the columns of all tables would
+    need much memory on the driver."""
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        checkpoint_root(df.sparkSession)
+        return profile_columns(df, name).checkpoint()
+
+    return reduce(DataFrame.unionByName, (stored(df, name) for name, df in tables.items()))

@@ -3,6 +3,8 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from strata.operators.api import price_gaps
 from strata.operators.monitoring import profile_columns
 
@@ -18,6 +20,19 @@ def test_profile_of_odd_values(spark):
     assert [tuple(r) for r in empty] == [("empty", "a", 0, 0, 0, 0, None, None, None, None, None), ("empty", "b", 0, 0, 0, None, None, None, None, None, None)]
 
 
+def test_profile_of_repeated_rows_and_columns_without_values(spark):
+    rows = [("x", None, float("nan"), 7), ("x", None, float("nan"), 7), (None, None, None, -3), (" ", None, None, 7)]
+    table = spark.createDataFrame(rows, "`a.b` string, value string, n double, d int").withColumn("flag", F.col("d") > 0)
+    found = {r.column_name: tuple(r)[2:] for r in profile_columns(table, "made_up").collect()}
+    assert found == {"a.b": (4, 1, 2, 1, 1, None, None, None, None), "value": (4, 4, 0, 0, None, None, None, None, None), "n": (4, 2, 1, None, None, None, None, None, None),
+                     "d": (4, 0, 2, None, None, -3.0, 7.0, None, None), "flag": (4, 0, 2, None, None, None, None, None, None)}
+
+
+def test_profile_does_not_copy_rows_for_each_column(spark):
+    table = spark.createDataFrame([("x", 1.0, 2)], "a string, b double, c int")
+    assert "Expand" not in profile_columns(table, "made_up")._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_price_in_force_at_purchase(spark):
     day = lambda d: dt.datetime(2024, 1, d)
     lines = spark.createDataFrame([(i, 1, p, 9, day(d), Decimal("10.00")) for i, p, d in [(1, 5, 1), (2, 5, 2), (3, 5, 4), (4, 5, 9), (5, 6, 9), (6, 7, 9)]],
