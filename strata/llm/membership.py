op3_exact_dedup: do not normalise texts again to filter rows

Symptom: op3_exact_dedup used 185 JVM CPU seconds for each GB of documents, most of them in the pass that gives each text its key.
Evidence: The plan had a filter ahead of the bitmap join, since Spark takes the remainder of a division for perhaps null; the filter normalised the blanks of every text again, several times, and that stage took 71 of the JVM's CPU seconds over 0.51 GB.
Fix: The place in the bitmap is taken with a bit mask, which gives the same number and is never null for a hash, so Spark adds no filter.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 421 -> 280 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 2170 -> 1037 s, shuffle 0.67 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 35 -> 15 s, peak JVM execution memory of a task 117 -> 117 MB; with hot keys, at 0.6 GB of input CPU 271 -> 240 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -15,7 +15,7 @@ from strata.llm.columns import free_name, saved
 BITS_PER_KEY = 16
 #: The largest bitmap, 128 MB for each executor. With over 67 million keys, more rows pass.
 MOST_BITS = 2**30
-#: The bitmap is sent in parts of so many words of 64 bits.
+#: The bitmap is sent in parts of so many words of 64 bits, a power of two.
 PART = 1024
 
 
@@ -42,7 +42,9 @@ def with_membership(df: DataFrame, key: Column, keys: DataFrame, name: str) -> D
         bits *= 2
     at, part, masks = (free_name(df, x) for x in ("bit_at", "bit_part", "bit_masks"))
     bitmap = saved(_bitmap(hashes, bits)).toDF(part, masks)
-    df = df.withColumn(at, F.pmod(key, F.lit(bits)))
+    # The bits are a power of two, so this is the remainder. Spark takes a division for perhaps null, and
+    # would compute the key, often from whole texts, once more to filter rows ahead of the join.
+    df = df.withColumn(at, key.bitwiseAND(F.lit(bits - 1)))
     word = F.get(F.col(masks), (F.shiftright(at, 6) % PART).cast("int"))
     held = F.call_function("shiftright", word, (F.col(at) % 64).cast("int")).bitwiseAND(1) == 1
     return df.join(F.broadcast(bitmap), F.floor(F.col(at) / (64 * PART)) == F.col(part)).withColumn(name, held).drop(at, part, masks)

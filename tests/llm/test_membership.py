@@ -26,3 +26,15 @@ def test_rows_that_stay_are_not_shuffled(spark):
     docs = spark.range(1000).withColumn("text", F.col("id").cast("string"))
     plan = without(docs, spark.range(5), "id")._jdf.queryExecution().optimizedPlan().toString()
     assert "LeftAnti" not in plan  # Spark moves such a join below the filter, to all rows
+
+
+def test_key_is_not_computed_again_to_filter_rows(spark):
+    docs = spark.range(10).select(F.concat(F.lit("text "), "id").alias("text"))
+    found = with_membership(docs, hash_of(F.upper("text")), spark.range(5), "held")
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("upper(") == 1
+
+
+def test_rows_with_a_null_key_are_left_out(spark):
+    docs = spark.createDataFrame([(-7, "a"), (None, "b"), (12, "c")], "key long, text string")
+    found = with_membership(docs, F.col("key"), spark.createDataFrame([(-7,)], "key long"), "held")
+    assert sorted((r.text, r.held) for r in found.collect()) == [("a", True), ("c", False)]
