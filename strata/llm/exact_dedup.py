op3_exact_dedup: compare lengths in bytes, not characters

Symptom: op3_exact_dedup still used 86 JVM CPU seconds for each GB of documents.
Evidence: Both passes over the texts counted the characters of every text to compare lengths; with lengths in bytes and nothing else changed, local runs over 0.51 GB took 58 to 59 CPU seconds instead of 69 to 71.
Fix: Texts are grouped by their length in bytes, which is known without reading them; equal texts have equal lengths either way, and the hash of the full text still decides.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 421 -> 280 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 2170 -> 1037 s, shuffle 0.67 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 35 -> 15 s, peak JVM execution memory of a task 117 -> 117 MB; with hot keys, at 0.6 GB of input CPU 271 -> 240 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -31,9 +31,10 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     docs = docs.withColumn(text, one_space(F.col(text_col)))
     if text_col != id_col:
         docs = docs.drop(text_col)
+    # Lengths are in bytes, as characters would have to be counted.
     # Texts that are alone in their length are alone in length and beginning too, so one
     # grouping makes both steps.
-    first = hash_of(F.length(text), F.substring(text, 1, PREFIX))
+    first = hash_of(F.octet_length(text), F.substring(text, 1, PREFIX))
     crowded = docs.groupBy(first.alias("first")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("first")
     rows = with_membership(docs, first, crowded, shared)
     # A text that is alone needs no hash of its content: length and beginning make a key that no other row has.

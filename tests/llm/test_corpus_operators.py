@@ -11,10 +11,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from strata.llm import licences, near_dedup, pieces, warc
+from strata.llm import exact_dedup, licences, near_dedup, pieces, warc
 from strata.llm.components import components
 from strata.llm.exact_dedup import drop_copies, mark_copies
 from strata.llm.line_dedup import drop_repeated_lines
+from strata.llm.membership import with_membership
 from strata.llm.mixing import mix_sources, take_copies
 from strata.llm.near_dedup import drop_near_duplicates, near_duplicates
 from strata.llm.quality import judge
@@ -70,6 +71,16 @@ def test_copies_are_equal_up_to_blanks(spark):
     assert drop_copies(spark.createDataFrame(ODD, SCHEMA)).where("text LIKE 'a b%'").count() == 1
 
 
+def test_lengths_of_texts_are_compared_without_counting_characters(spark, monkeypatch):
+    keys = []
+    monkeypatch.setattr(exact_dedup, "with_membership", lambda docs, key, *more: keys.append(str(key)) or with_membership(docs, key, *more))
+    same_start = "é" * 300
+    texts = [same_start + "ö", same_start + "oe", same_start + "o", same_start + "ö", "ö", "oe", None, "", "oe"]
+    found = mark_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [r.keep_id for r in sorted(found, key=lambda r: r.doc_id)] == [0, 1, 2, 0, 4, 5, 6, 6, 5]
+    assert len(keys) == 1 and "octet_length" in keys[0]
+
+
 def _similar(a: str, b: str) -> bool:
     runs = [{tuple(t.split()[i:i + 5]) for i in range(len(t.split()) - 4)} for t in (a, b)]
     return len(runs[0] & runs[1]) >= 0.8 * len(runs[0] | runs[1]) - 1e-9
